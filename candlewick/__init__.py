@@ -10,3 +10,22 @@ Every operator is a ``DataFrame -> DataFrame`` function; whole jobs live in
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Serialise the library's task functions by value.
+
+    The few pandas-backed steps run Python functions defined in this package;
+    shipping them by value lets executors run them without the package being
+    installed on every host.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
