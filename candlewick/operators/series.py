@@ -149,3 +149,40 @@ def running_sum(df: DataFrame, keys: Sequence[str], value: str, out: str,
 def series_stats(df: DataFrame, keys: Sequence[str], pos_col: str = POS) -> DataFrame:
     """Per series: number of rows ``_n`` (positions are 0 .. _n - 1)."""
     return df.groupBy(*keys).agg((F.max(pos_col) + 1).alias("_n"))
+
+
+def fill_from_neighbours(df: DataFrame, keys: Sequence[str], value: str, prev_out: str,
+                         next_out: str, pos_col: str = POS,
+                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """For every row, the nearest non-null ``value`` at or before it
+    (``prev_out``) and at or after it (``next_out``) in position order.
+
+    This is the as-of lookup in both directions, computed per block with a
+    carry from the neighbouring blocks' last/first non-null value.
+    """
+    keys = list(keys)
+    blk = "_fill_block"
+    v = F.col(value)
+    blocked = df.withColumn(blk, F.floor(F.col(pos_col) / block_rows).cast("long"))
+    edges = blocked.groupBy(*keys, blk).agg(
+        F.max_by(v, F.when(v.isNotNull(), F.col(pos_col))).alias("_blk_last"),
+        F.min_by(v, F.when(v.isNotNull(), F.col(pos_col))).alias("_blk_first"))
+    ordered = Window.partitionBy(*keys).orderBy(blk)
+    carries = edges.select(
+        *keys, blk,
+        F.last("_blk_last", ignorenulls=True).over(
+            ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_prev"),
+        F.first("_blk_first", ignorenulls=True).over(
+            ordered.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_next"))
+    # Both directions use growing frames (cheap to maintain), the backward
+    # one over the reversed order.
+    forward = Window.partitionBy(*keys, blk).orderBy(F.col(pos_col).asc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    backward = Window.partitionBy(*keys, blk).orderBy(F.col(pos_col).desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    return (blocked.join(carries, keys + [blk])
+            .withColumn(prev_out, F.coalesce(F.last(v, ignorenulls=True).over(forward),
+                                             F.col("_carry_prev")))
+            .withColumn(next_out, F.coalesce(F.last(v, ignorenulls=True).over(backward),
+                                             F.col("_carry_next")))
+            .drop(blk, "_carry_prev", "_carry_next"))

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.session import fresh_dir, read_table
+from candlewick.session import fresh_dir, materialize, read_table
 from candlewick.sources import bar_lines, merge, quality
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,9 @@ def parse_bar_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bars_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The de-duplicated bar table computed from the raw lines (lazy)."""
-    return bar_lines.ingest(*load_sources(spark, folder))
+    """The de-duplicated bar table computed from the raw lines, written once
+    to the shared folder so that every downstream step reads it back."""
+    return materialize(bar_lines.ingest(*load_sources(spark, folder)), "bars")
 
 
 def run_ingest_job(spark: SparkSession, folder: str, out_dir: str) -> dict:

@@ -55,3 +55,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read table ``name`` stored as ``{folder}/{name}.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` as Parquet into a fresh shared folder and read it back.
+
+    Used at pipeline boundaries where a derived table feeds several later
+    steps: it cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the whole upstream plan) and stops repeated sub-plans from
+    being recomputed for every consumer.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
