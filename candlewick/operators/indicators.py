@@ -84,31 +84,45 @@ def _second_stage(w) -> dict:
     }
 
 
-def indicator_table(bars: DataFrame, keys: Sequence[str] = ("asset",), ts: str = "ts",
-                    block_rows: int = series.DEFAULT_BLOCK_ROWS,
-                    bucket_rows: int = series.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Bars plus ``pos``, ``tr`` and all fifteen indicators and the mask.
+SMOOTHERS = {"ema12": ("close", smoothing_alpha_for_span(12)),
+             "ema26": ("close", smoothing_alpha_for_span(26)),
+             "_up_s": ("_up", RSI_ALPHA),
+             "_down_s": ("_down", RSI_ALPHA)}
 
-    ``bars`` must hold one row per ``(keys, ts)`` with the seven base columns
-    (missing ones are treated as all-NULL).
-    """
-    keys = list(keys)
+
+def with_base_columns(bars: DataFrame) -> DataFrame:
+    """Add any missing base column as all-NULL."""
     for col in BASE_COLUMNS:
         if col not in bars.columns:
             bars = bars.withColumn(col, F.lit(None).cast("double"))
-    numbered = series.number_rows(bars, keys, [ts], rows_per_bucket=bucket_rows)
+    return bars
+
+
+def indicators_from_positions(numbered: DataFrame, keys: Sequence[str],
+                              block_rows: int = series.DEFAULT_BLOCK_ROWS,
+                              state: DataFrame | None = None,
+                              keep=None) -> DataFrame:
+    """Indicators of rows that carry their series position ``pos``.
+
+    ``state`` resumes a series from saved values (per key: ``obv0`` and the
+    smoother starts of :func:`exponential_smooth`); ``keep`` is a filter that
+    selects the rows to finish after the bounded windows (earlier rows then
+    only serve as look-back).
+    """
+    keys = list(keys)
     halo = series.with_halo(numbered, before=MAX_LOOKBACK, block_rows=block_rows)
     w = series.block_window(keys)
     staged = halo.withColumns(bounded_indicators(w)).withColumns(_second_stage(w))
     core = series.core_rows(staged).drop("_vol_mean", "_vol_std")
+    if keep is not None:
+        core = core.filter(keep)
     with_obv = series.running_sum(core, keys, "_obv_step", "obv", block_rows=block_rows)
-    smoothed = exponential_smooth(
-        with_obv, keys,
-        {"ema12": ("close", smoothing_alpha_for_span(12)),
-         "ema26": ("close", smoothing_alpha_for_span(26)),
-         "_up_s": ("_up", RSI_ALPHA),
-         "_down_s": ("_down", RSI_ALPHA)},
-        block_rows=block_rows)
+    if state is not None:
+        with_obv = (with_obv.join(state.select(*keys, "obv0"), keys, "left")
+                    .withColumn("obv", F.col("obv") + F.coalesce("obv0", F.lit(0.0)))
+                    .drop("obv0"))
+    smoothed = exponential_smooth(with_obv, keys, SMOOTHERS, block_rows=block_rows,
+                                  initial=state)
     up, down = F.col("_up_s"), F.col("_down_s")
     rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + up / (down + F.lit(RSI_EPSILON)))
     mask = F.coalesce(*[F.col(c) for c in BASE_COLUMNS]).isNotNull().cast("double")
@@ -116,7 +130,22 @@ def indicator_table(bars: DataFrame, keys: Sequence[str] = ("asset",), ts: str =
             .withColumn("macd", F.col("ema12") - F.col("ema26"))
             .withColumn("rsi14", rsi)
             .withColumn("mask", mask)
-            .drop("_obv_step", "_up", "_down", "_up_s", "_down_s", "_delta"))
+            .drop("_obv_step", "_delta"))
+
+
+def indicator_table(bars: DataFrame, keys: Sequence[str] = ("asset",), ts: str = "ts",
+                    block_rows: int = series.DEFAULT_BLOCK_ROWS,
+                    bucket_rows: int = series.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Bars plus ``pos``, ``tr`` and all fifteen indicators and the mask.
+
+    ``bars`` must hold one row per ``(keys, ts)`` with the seven base columns
+    (missing ones are treated as all-NULL).
+    """
+    keys = list(keys)
+    numbered = series.number_rows(with_base_columns(bars), keys, [ts],
+                                  rows_per_bucket=bucket_rows)
+    return indicators_from_positions(numbered, keys, block_rows=block_rows).drop(
+        "_up", "_down", "_up_s", "_down_s")
 
 
 FEATURE_COLUMNS = BASE_COLUMNS + INDICATOR_COLUMNS + ["mask"]

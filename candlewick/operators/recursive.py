@@ -75,6 +75,8 @@ def _fold_blocks(specs: list[tuple[str, str, float]], key_cols: list[str]):
         rows = {c: pdf[c].to_numpy() for c in key_cols}
         rows["_blk"] = pdf["_blk"].to_numpy()
         for name, _src, alpha in specs:
+            y0 = pdf[f"{name}__y0"].to_numpy(dtype="float64", na_value=np.nan)
+            p0 = pdf[f"{name}__p0"].to_numpy(dtype="float64", na_value=np.nan)
             first_pos = pdf[f"{name}__first_pos"].to_numpy(dtype="float64", na_value=np.nan)
             first_x = pdf[f"{name}__first_x"].to_numpy(dtype="float64", na_value=np.nan)
             last_pos = pdf[f"{name}__last_pos"].to_numpy(dtype="float64", na_value=np.nan)
@@ -82,7 +84,7 @@ def _fold_blocks(specs: list[tuple[str, str, float]], key_cols: list[str]):
             end_k = pdf[f"{name}__end_k"].to_numpy(dtype="float64", na_value=np.nan)
             carry = np.full(len(pdf), np.nan)
             delta = np.zeros(len(pdf))
-            y, y_pos = np.nan, np.nan
+            y, y_pos = (y0[0], p0[0]) if len(pdf) else (np.nan, np.nan)
             for i in range(len(pdf)):
                 carry[i] = y
                 if np.isnan(first_pos[i]):
@@ -105,11 +107,15 @@ def _fold_blocks(specs: list[tuple[str, str, float]], key_cols: list[str]):
 def exponential_smooth(df: DataFrame, keys: Sequence[str],
                        specs: Mapping[str, tuple[str, float]],
                        pos_col: str = POS,
-                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                       block_rows: int = DEFAULT_BLOCK_ROWS,
+                       initial: DataFrame | None = None) -> DataFrame:
     """Add one smoothed column per ``specs`` entry ``out -> (input, alpha)``.
 
     ``df`` must carry the series position ``pos_col`` (see
-    :func:`candlewick.operators.series.number_rows`).
+    :func:`candlewick.operators.series.number_rows`). ``initial`` optionally
+    resumes series from a saved state: per key, ``{out}__y0`` (the smoothed
+    value before the first row of ``df``) and ``{out}__p0`` (the position of
+    the last non-null input behind it).
     """
     keys = list(keys)
     spec_list = [(name, src, float(alpha)) for name, (src, alpha) in specs.items()]
@@ -142,6 +148,12 @@ def exponential_smooth(df: DataFrame, keys: Sequence[str],
         for expr in (F.max_by(f"{name}__r", pos_col).alias(f"{name}__end_r"),
                      F.max_by(f"{name}__k", pos_col).alias(f"{name}__end_k"))])
     summary = first_last.join(ends, keys + ["_blk"])
+    start_cols = [c for name, _s, _a in spec_list for c in (f"{name}__y0", f"{name}__p0")]
+    if initial is None:
+        summary = summary.withColumns({c: F.lit(None).cast("double") for c in start_cols})
+    else:
+        summary = summary.join(initial.select(*keys, *[F.col(c).cast("double") for c in start_cols]),
+                               keys, "left")
 
     fold_fields = list(key_fields) + [T.StructField("_blk", T.LongType())]
     for name, _src, _a in spec_list:
