@@ -26,12 +26,17 @@ RUN_SETTINGS = ["run_id", "loss_kind", "focal_alpha", "focal_gamma", "smoothing"
                 "calibrate", "threshold_metric", "use_pos_weight", "study_id"]
 
 
+def prepare_predictions(preds: DataFrame) -> DataFrame:
+    """Unique predictions with their probability, written once and read back."""
+    cols = preds.select("pred_id", "run_id", "epoch", "split", "asset", "ts", "logit", "y",
+                        "ret")
+    return materialize(metrics.with_probability(metrics.unique_predictions(cols)),
+                       "predictions")
+
+
 def predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Unique predictions with their probability."""
-    preds = read_table(spark, folder, "predictions").select(
-        "pred_id", "run_id", "epoch", "split", "asset", "ts", "logit", "y", "ret")
-    return materialize(metrics.with_probability(metrics.unique_predictions(preds)),
-                       "predictions")
+    return prepare_predictions(read_table(spark, folder, "predictions"))
 
 
 def runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,8 +177,11 @@ def calibrate_probs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sweep_inputs(spark, folder):
-    run_table = runs(spark, folder)
-    cal = calibrated(predictions(spark, folder), run_table)
+    return _sweep_inputs_from(predictions(spark, folder), runs(spark, folder))
+
+
+def _sweep_inputs_from(preds: DataFrame, run_table: DataFrame):
+    cal = calibrated(preds, run_table)
     val = cal.filter(F.col("split") == "val")
     return run_table, cal, val
 
@@ -193,8 +201,12 @@ def select_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluation_table(spark: SparkSession, folder: str) -> DataFrame:
     """The evaluation report per run with test rows (lazy)."""
-    preds = predictions(spark, folder)
-    run_table, cal, val = _sweep_inputs(spark, folder)
+    return evaluation_from(predictions(spark, folder), runs(spark, folder))
+
+
+def evaluation_from(preds: DataFrame, run_table: DataFrame) -> DataFrame:
+    """The evaluation report from prepared predictions and run settings."""
+    run_table, cal, val = _sweep_inputs_from(preds, run_table)
     sweep = thresholds.threshold_sweep(val, run_table, prob="prob_cal")
     chosen = thresholds.select_threshold(sweep, val).select("run_id", "thr")
     test = (cal.filter((F.col("split") == "test") & F.col("y").isNotNull())
