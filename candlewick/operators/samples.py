@@ -178,7 +178,7 @@ def scale_rows(rows: DataFrame, arrays: DataFrame) -> DataFrame:
         bad = v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
         return F.when(bad, F.lit(0.0)).otherwise(v).cast("float")
 
-    return (rows.join(F.broadcast(arrays), "study_id")
+    return (rows.join(arrays, "study_id")
             .withColumn("x", F.transform("_features", one))
             .drop("_features", "_centers", "_scales", "_fills"))
 
