@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some evaluation queries
+"""Independent SQL (DuckDB dialect) stating what some evaluation queries
 return, over views named after the input tables. Used as an independent
 check of the Spark jobs; each statement lives in ``sql/{query}.sql``."""
 

@@ -88,20 +88,23 @@ def parse_lines(assets: DataFrame, files: DataFrame, lines: DataFrame) -> DataFr
             .select("path", "line_no", clean_line("text").alias("_text"))
             .filter(F.col("_text") != ""))
     joined = data.join(plans.drop("folder", "status", "key_column", "readable"), "path")
-    values = F.split(F.col("_text"), ";", -1)
+    # Split once; every bound field below indexes the same array.
+    split = joined.withColumn("_values", F.split(F.col("_text"), ";", -1)).drop("_text")
 
     def field(idx_col: str):
         idx = F.col(idx_col)
-        return F.when(idx > 0, unquote(F.try_element_at(values, idx)))
+        return F.when(idx > 0, unquote(F.try_element_at(F.col("_values"), idx)))
 
-    out = joined.select(
+    sources = {"_key": "_i_key", **{f"_{c}": f"_i_{c}" for c in list(TIME_FIELDS) + BAR_VALUES}}
+    texts = split.select("path", "line_no", "asset", "has_high_low",
+                         *[field(idx).alias(name) for name, idx in sources.items()])
+    return texts.select(
         "path", F.col("line_no").cast("int").alias("line_no"), "asset",
-        parse_utc_millis(field("_i_key")).alias("ts"),
-        *[parse_utc_millis(field(f"_i_{src}")).alias(dst) for src, dst in TIME_FIELDS.items()],
-        *[parse_decimal(field(f"_i_{c}")).alias(c) for c in BAR_VALUES],
+        parse_utc_millis("_key").alias("ts"),
+        *[parse_utc_millis(f"_{src}").alias(dst) for src, dst in TIME_FIELDS.items()],
+        *[parse_decimal(f"_{c}").alias(c) for c in BAR_VALUES],
         F.col("has_high_low"),
     )
-    return out
 
 
 def rank_versions(parsed: DataFrame) -> DataFrame:

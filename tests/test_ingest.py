@@ -88,3 +88,12 @@ def test_quality_reports(spark):
     parsed = bar_lines.parse_lines(assets, files, lines)
     conflicts = {r["ts"].day: r for r in quality.conflicting_versions(parsed).collect()}
     assert set(conflicts) == {2, 5} and conflicts[2]["win_path"] == "Alpha/2024/a_rev.csv"
+
+
+def test_merging_the_same_files_again_changes_nothing(spark):
+    assets, files, lines = _tables(spark)
+    parsed = bar_lines.parse_lines(assets, files, lines)
+    existing = bar_lines.winning_lines(parsed)
+    merged = merge.merge_candidates(existing, parsed)
+    assert {r["change"] for r in merged.select("change").distinct().collect()} == {"kept"}
+    assert merged.count() == existing.count()

@@ -16,6 +16,17 @@ KEYS = {
 }
 
 
+def _utc_naive(frame: pd.DataFrame) -> pd.DataFrame:
+    """DuckDB returns zone-aware UTC times, Spark naive UTC; compare as naive."""
+    frame = frame.copy()
+    for c in frame.columns:
+        if isinstance(frame[c].dtype, pd.DatetimeTZDtype):
+            frame[c] = frame[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        if pd.api.types.is_datetime64_any_dtype(frame[c]):
+            frame[c] = frame[c].astype("datetime64[us]")
+    return frame
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return str(data_root / "sf0.01")
@@ -28,6 +39,7 @@ def test_query_matches_sql(spark, folder, name):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     want = con.execute(oracle_queries()[name]).df()
     got = getattr(evaluation, name)(spark, folder).toPandas()
+    want, got = _utc_naive(want), _utc_naive(got)
     assert sorted(got.columns) == sorted(want.columns)
     keys = KEYS[name]
     m = want.merge(got, on=keys, how="outer", suffixes=("_w", "_g"), indicator=True)
