@@ -40,6 +40,10 @@ def bars_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 def run_ingest_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
     """Write the bar table (partitioned by asset) and the file audit.
 
+    The bar table keeps each bar's source file and line (``src_path``,
+    ``src_line``), as the streaming ingest does; the audit counts the lines
+    each file won from the written table instead of ranking every line again.
+
     Returns the output paths, the number of dropped lines per file (in the
     audit table) and the catalogued assets without any readable file, which
     are reported rather than failing the job.
@@ -48,10 +52,10 @@ def run_ingest_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
     parsed = bar_lines.parse_lines(assets, files, lines)
     winners = bar_lines.winning_lines(parsed)
     bars_path, audit_path = f"{out_dir}/bars", f"{out_dir}/file_audit"
-    (winners.drop("src_path", "src_line")
-     .sortWithinPartitions("asset", "ts")
+    (winners.sortWithinPartitions("asset", "ts")
      .write.mode("overwrite").partitionBy("asset").parquet(bars_path))
-    audit = bar_lines.audit(assets, files, lines, winners=winners)
+    written = spark.read.parquet(bars_path).select("src_path")
+    audit = bar_lines.audit(assets, files, lines, winners=written)
     audit.write.mode("overwrite").parquet(audit_path)
     audit_written = spark.read.parquet(audit_path)
     missing = (assets.join(audit_written.filter(F.col("status") == bar_lines.STATUS_READ)
