@@ -112,7 +112,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, f
             yield pa.record_batch({"weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
 
     sample = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
-    fitted = sample.select("text", "toxic").coalesce(1).mapInArrow(fit, "weights binary, bias double").first()
+    fitted = sample.select("text", "toxic").repartition(1).mapInArrow(fit, "weights binary, bias double").first()
     return (np.frombuffer(fitted["weights"], np.float32), fitted["bias"]) if fitted else (np.zeros(WEIGHTS, np.float32), START)
 
 
