@@ -98,9 +98,10 @@ def pack(documents: DataFrame, definition: str, length: int = SEQUENCE_TOKENS, e
     """
     tokens = materialize(tokenized(documents, definition, end_id), "tokens")
     totals = tokens.groupBy("part").agg(F.sum(F.length("ids") / 4).cast("long").alias("total"))
-    # One row per input partition.
-    places = totals.select("part", F.coalesce(F.sum("total").over(
-        W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("base"))
+    # One row per input partition. Written first, so that Spark knows how small
+    # it is and need not shuffle the ids for the join below.
+    places = materialize(totals.select("part", F.coalesce(F.sum("total").over(
+        W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("base")), "places")
     first = F.col("base") + F.col("before")
     n_ids = (F.length("ids") / 4).cast("long")
     cut = (tokens.join(places, "part").select("doc_id", "ids", first.alias("first"), n_ids.alias("doc_tokens"))
