@@ -25,7 +25,9 @@ from candlewick.session import materialize, read_table
 NGRAM, SIMILARITY, RECALL = 5, 0.8, 0.999
 SAMPLED = 64  # minimum hashes of a set
 LEVELS = 2  # times that a path is continued
-BLOCK = 256  # sets that are compared at once; a larger bucket is compared block by block
+LEAF = 256  # sets of a bucket that is not split again
+# Signatures and sets that are compared at once; larger groups meet block by block.
+SIGNATURE_BLOCK, SET_BLOCK = 2048, 256
 SLACK = 0.2  # four standard deviations of a signature's estimate
 ODDS = mixed(np.arange(1000, 1000 + SAMPLED, dtype=np.uint64)) | np.uint64(1)
 COLUMNS = 4096
@@ -108,7 +110,7 @@ def _follow(sets: DataFrame, similarity: float) -> DataFrame:
     return sets.select("path", "id", "signature").mapInArrow(follow, "path long, id long")
 
 
-def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+def _in_blocks(members: DataFrame, group: str, size: int) -> DataFrame:
     """Deal each group's members into pairs of blocks, so that every two members meet.
 
     Adds ``block`` (a key for each pair of blocks) and ``side``: 0 and 1 for the
@@ -116,7 +118,7 @@ def _in_blocks(members: DataFrame, group: str) -> DataFrame:
     """
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = members.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("own", own).withColumn("other", other)
+    dealt = members.withColumn("blocks", F.ceil(F.col("n") / size)).withColumn("own", own).withColumn("other", other)
     return dealt.withColumn("block", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))).withColumn(
         "side", F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
     ).drop("blocks", "own", "other", "n")
@@ -185,7 +187,7 @@ def _exact_links(members: DataFrame, n: int, similarity: float) -> DataFrame:
                 yield pa.record_batch({"a": own[linked], "b": own[root[linked]], "links": links[linked]})
 
     sets = members.select("id", "cluster", "n", "text").mapInArrow(gather, "id long, cluster long, n long, grams binary")
-    return (_in_blocks(sets, "cluster").repartition("block").sortWithinPartitions("block")
+    return (_in_blocks(sets, "cluster", SET_BLOCK).repartition("block").sortWithinPartitions("block")
             .select("block", "id", "side", "grams").mapInArrow(compare, "a long, b long, links long"))
 
 
@@ -212,13 +214,13 @@ def similar_documents(documents: DataFrame, n: int = NGRAM, similarity: float =
         paths = materialize(_follow(buckets, similarity), "paths")
         sized = paths.join(paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "path")
         last = level == LEVELS - 1
-        found.append(sized if last else sized.filter(F.col("n") <= BLOCK))
+        found.append(sized if last else sized.filter(F.col("n") <= LEAF))
         if not last:
-            buckets = sized.filter(F.col("n") > BLOCK).join(signatures, "id")
+            buckets = sized.filter(F.col("n") > LEAF).join(signatures, "id")
     met = found[0]
     for more in found[1:]:
         met = met.unionByName(more)
-    likely = _likely_links(_in_blocks(met, "path").join(signatures, "id"), similarity)
+    likely = _likely_links(_in_blocks(met, "path", SIGNATURE_BLOCK).join(signatures, "id"), similarity)
 
     clusters = components(likely).withColumnRenamed("root", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
