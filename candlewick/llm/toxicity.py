@@ -30,7 +30,7 @@ SENTENCE_ENDS = np.frombuffer(b".!?\n", np.uint8)
 
 
 class Sentences:
-    """The sentences of a batch of texts and the hashed features in them.
+    """The sentences of a slice of texts and the hashed features in them.
 
     ``text``, ``first`` and ``end``: a sentence's text number and byte span;
     ``feature`` and ``sentence``: the features, sentence by sentence.
@@ -54,6 +54,22 @@ class Sentences:
         self.sentence = np.repeat((np.cumsum(new) - 1).astype(np.int32), len(hashes))
 
 
+class LabelledSentences:
+    """The features of all sampled texts, gathered slice by slice to keep working memory small."""
+
+    def __init__(self, batches: Iterable[pa.RecordBatch]):
+        toxic, text, feature, sentence, n_sentences = [], [], [], [], 0
+        for batch in slices(batches):
+            parts = Sentences(batch.column("text"))
+            text.append(parts.text + sum(map(len, toxic)))
+            feature.append(parts.feature)
+            sentence.append(parts.sentence + np.int32(n_sentences))
+            toxic.append(batch.column("toxic").to_numpy())
+            n_sentences += len(parts.text)
+        join = lambda arrays: np.concatenate(arrays) if arrays else np.zeros(0, np.int32)
+        self.toxic, self.text, self.feature, self.sentence = map(join, (toxic, text, feature, sentence))
+
+
 def _chances(weights: np.ndarray, bias: float, feature: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
     total = np.bincount(sentence, weights[feature], minlength=n) + bias
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
@@ -63,9 +79,10 @@ def _noisy_or(chance: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return -np.expm1(np.bincount(text, np.log1p(-np.minimum(chance, 1 - 1e-12)), minlength=n))
 
 
-def telling_features(parts: Sentences, toxic: np.ndarray) -> np.ndarray:
+def telling_features(parts: LabelledSentences) -> np.ndarray:
     """Which features occur in clearly more, or clearly fewer, toxic documents than chance gives."""
     held = np.unique(parts.text[parts.sentence].astype(np.int64) * WEIGHTS + parts.feature)
+    toxic = parts.toxic
     feature, bad = held % WEIGHTS, toxic[held // WEIGHTS] == 1
     documents = np.bincount(feature, minlength=WEIGHTS)
     share = (toxic == 1).mean()
@@ -74,11 +91,11 @@ def telling_features(parts: Sentences, toxic: np.ndarray) -> np.ndarray:
     return (np.abs(excess) >= LEAST_DEVIATION * spread) & (documents >= LEAST_DOCUMENTS)
 
 
-def fit_sentences(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_sentences(parts: LabelledSentences) -> tuple[np.ndarray, float]:
     """Weights and bias from texts and their labels, by adaptive gradient steps."""
-    parts = Sentences(column)
+    toxic = parts.toxic
     n, k = len(toxic), len(parts.text)
-    telling = telling_features(parts, toxic)[parts.feature]
+    telling = telling_features(parts)[parts.feature]
     feature, sentence = parts.feature[telling], parts.sentence[telling]
     weights, seen, bias, bias_seen = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-8), START, 1e-8
     for _ in range(STEPS if k else 0):
@@ -105,10 +122,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, f
     chosen = materialize(drawn[0].unionByName(drawn[1]), "labelled-sample")
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if rows:
-            table = pa.Table.from_batches(rows).combine_chunks()
-            weights, bias = fit_sentences(table.column("text").combine_chunks(), table.column("toxic").to_numpy())
+        parts = LabelledSentences(batches)
+        if len(parts.toxic):
+            weights, bias = fit_sentences(parts)
             yield pa.record_batch({"weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
 
     sample = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
