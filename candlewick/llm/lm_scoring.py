@@ -118,10 +118,16 @@ class MatchedModels:
         return loss
 
 
-def fit_models(texts: DataFrame) -> MatchedModels:
-    """Count both models on rows (text, target); null texts are empty, a null target is false."""
-    words = _counted(texts, lambda hashes, text: (hashes.view(np.int64), text))
+def fit_models(documents: DataFrame, wanted: DataFrame) -> MatchedModels:
+    """Count both models on documents (doc_id, text); those whose id is in ``wanted`` (doc_id) are the target.
+
+    The vocabulary is counted without telling the target apart, which spares a shuffle of the texts.
+    """
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    marks = wanted.select("doc_id", F.lit(True).alias("target")).distinct()
+    words = _counted(texts.withColumn("target", F.lit(False)), lambda hashes, text: (hashes.view(np.int64), text))
     models = MatchedModels(_most_frequent(materialize(words, "word-counts"), WORDS).column("key").to_numpy())
+    texts = texts.join(marks, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
     counts = materialize(_counted(texts, models.bigrams), "bigram-counts")
     models.learn(counts.filter("key < 0").toArrow(), _most_frequent(counts.filter("key >= 0"), BIGRAMS))
     return models
@@ -152,6 +158,5 @@ def score_texts(documents: DataFrame, models: MatchedModels) -> DataFrame:
 def quality_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's closeness to those labelled as good, against the whole corpus."""
     documents = read_table(spark, folder, "documents")
-    good = read_table(spark, folder, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    texts = documents.select("doc_id", "text").join(good, "doc_id", "left")
-    return score_texts(documents, fit_models(texts.select("text", F.coalesce("target", F.lit(False)).alias("target"))))
+    good = read_table(spark, folder, "labels").filter("quality = 1")
+    return score_texts(documents, fit_models(documents, good))
