@@ -108,23 +108,27 @@ def _auc_from_contributions(df: DataFrame, keys, contrib: Column) -> DataFrame:
                       F.when(pairs > 0, F.col("_wins") / pairs).alias("auc"))
 
 
-# Grid step of the approximate AUC: scores closer than this count as tied.
-APPROX_AUC_GRID = 100_000
+# Score quantiles that cut the approximate AUC's cells.
+APPROX_AUC_CELLS = 500
 
 
 def approx_roc_auc(df: DataFrame, keys: Sequence[str], score: str = "prob", y: str = "y",
-                   grid: int = APPROX_AUC_GRID) -> DataFrame:
-    """ROC-AUC with probabilities snapped to a ``1/grid`` lattice.
-
-    Each group reduces to at most ``grid + 1`` lattice cells, so the running
-    sum is a small per-group window and the whole job is one aggregation.
-    The error is at most half the share of positive-negative pairs whose
-    scores differ by less than ``1/grid``.
+                   cells: int = APPROX_AUC_CELLS) -> DataFrame:
+    """ROC-AUC from counts between score quantiles, wherever the scores lie.
+
+    A group's scores are cut at its own quantiles, and each cut value is a cell
+    by itself, so a frequent score never shares one. Only pairs within an open
+    cell are taken as ties. The more frequent class has at most ``2 / cells`` of
+    its rows in such a cell (and as much again by the sketch's rank error), so
+    the AUC is off by ``2 / cells`` at most.
     """
     keys = list(keys)
     valid = df.filter(F.col(y).isNotNull() & F.col(score).isNotNull())
-    cell = F.round(F.col(score) * grid).cast("long")
-    per_cell = valid.groupBy(*keys, cell.alias("_c")).agg(
+    cuts = valid.groupBy(*keys).agg(F.array_distinct(F.percentile_approx(
+        score, [k / cells for k in range(cells + 1)], 4 * cells)).alias("_cuts"))
+    below_score = F.size(F.filter("_cuts", lambda cut: cut < F.col(score)))
+    cell = 2 * below_score + F.array_contains("_cuts", F.col(score)).cast("int")
+    per_cell = valid.join(cuts, keys).groupBy(*keys, cell.alias("_c")).agg(
         F.count_if(F.col(y) == 1).alias("_pos"), F.count_if(F.col(y) == 0).alias("_neg"))
     w = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("_neg").over(w), F.lit(0))

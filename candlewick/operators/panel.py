@@ -11,7 +11,7 @@ frame. The panel stays long (one row per study, time and member); the wide
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import log_ratio, simple_return
@@ -181,31 +181,34 @@ def feature_entries(studies: DataFrame, features: DataFrame, corr: DataFrame,
             .filter(F.col("value").isNotNull()))
 
 
+def _feature_order(section: int, member: Column, column: Column) -> Column:
+    """Features go by section, then by member, then by the member's column."""
+    return F.struct(F.lit(section).alias("section"), member.cast("int").alias("member"),
+                    column.cast("int").alias("column")).alias("_order")
+
+
 def feature_names(studies: DataFrame, features: DataFrame) -> DataFrame:
     """Per study, the ordered model input features: each member's columns
     that are non-null somewhere, the target's correlations with members whose
     ``ret1`` exists, then the three regime flags."""
     present = features.groupBy("asset").agg(*[F.count(c).alias(c) for c in FEATURE_COLUMNS])
     members = study_members(studies).join(present, "asset", "left")
-    n_cols = len(FEATURE_COLUMNS)
     member_names = members.select(
         "study_id", "member_idx",
         F.posexplode(F.array(*[
             F.when(F.coalesce(F.col(c), F.lit(0)) > 0, F.concat(F.col("asset"), F.lit(f"_{c}")))
             for c in FEATURE_COLUMNS])).alias("col_idx", "feature")).select(
-        "study_id", (F.col("member_idx") * n_cols + F.col("col_idx")).alias("_order"), "feature")
-    base = 1_000_000
+        "study_id", _feature_order(0, F.col("member_idx"), F.col("col_idx")), "feature")
     corr_names = (members.filter(~F.col("is_target") & (F.coalesce(F.col("ret1"), F.lit(0)) > 0))
                   .select("study_id", "member_idx", "target", "asset",
                           F.posexplode(F.array(F.lit("corr30"), F.lit("corr90")))
                           .alias("k", "suffix"))
-                  .select("study_id", (F.lit(base) + F.col("member_idx") * 2 + F.col("k"))
-                          .alias("_order"),
+                  .select("study_id", _feature_order(1, F.col("member_idx"), F.col("k")),
                           F.concat_ws("_", "target", "asset", "suffix").alias("feature")))
     regime_names = studies.select(
         "study_id", F.posexplode(F.array(*[F.lit(f"regime_{k}")
                                            for k in ("low", "mid", "high")])).alias("k", "s"),
-        "target").select("study_id", (F.lit(2 * base) + F.col("k")).alias("_order"),
+        "target").select("study_id", _feature_order(2, F.lit(0), F.col("k")),
                          F.concat_ws("_", "target", "s").alias("feature"))
     names = (member_names.unionByName(corr_names).unionByName(regime_names)
              .filter(F.col("feature").isNotNull()))

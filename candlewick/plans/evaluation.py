@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import calibration, losses, metrics, thresholds
 from candlewick.operators.smoothing import centred_smooth
 from candlewick.plans.ingest import bars_from_folder
-from candlewick.session import fresh_dir, materialize, read_table
+from candlewick.session import fresh_dir, materialize, read_partitioned, read_table
 from candlewick.sources.sinks import write_prediction_logs
 
 log = logging.getLogger(__name__)
@@ -303,7 +303,7 @@ def metric_history(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'history')}/metric_history"
     (history_table(spark, folder).write.mode("overwrite")
      .partitionBy("run_id").parquet(path))
-    return spark.read.parquet(path).select("run_id", "epoch", "metric", "value", "smoothed")
+    return read_partitioned(spark, path, run_id="bigint").select("run_id", "epoch", "metric", "value", "smoothed")
 
 
 def _test_report_rows(spark: SparkSession, folder: str) -> DataFrame:

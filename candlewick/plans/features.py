@@ -15,7 +15,7 @@ from candlewick.operators import series
 from candlewick.operators.recursive import exponential_smooth, smoothing_alpha_for_span
 from candlewick.operators.smoothing import centred_smooth
 from candlewick.plans.ingest import bars_from_folder
-from candlewick.session import fresh_dir
+from candlewick.session import fresh_dir, read_partitioned
 
 KEYS = ["asset"]
 
@@ -162,4 +162,4 @@ def run_feature_job(spark: SparkSession, folder: str, out_dir: str) -> str:
 def asset_features(spark: SparkSession, folder: str) -> DataFrame:
     """Run the feature job into a fresh shared folder and return the table."""
     path = run_feature_job(spark, folder, fresh_dir(spark, "features"))
-    return spark.read.parquet(path).select("asset", "ts", *ind.FEATURE_COLUMNS)
+    return read_partitioned(spark, path, asset="string").select("asset", "ts", *ind.FEATURE_COLUMNS)

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.session import fresh_dir, materialize, read_table
+from candlewick.session import fresh_dir, materialize, read_partitioned, read_table
 from candlewick.sources import bar_lines, merge, quality
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest job into a fresh shared folder and return the written
     bar table."""
     result = run_ingest_job(spark, folder, fresh_dir(spark, "ingest"))
-    return spark.read.parquet(result["bars"]).select(
+    return read_partitioned(spark, result["bars"], asset="string").select(
         "asset", "ts", *bar_lines.BAR_VALUES)
 
 
@@ -104,7 +104,30 @@ def conflicting_bar_versions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.conflicting_versions(parse_bar_lines(spark, folder))
 
 
+def merge_into_bars(spark: SparkSession, bars_path: str, new_lines: DataFrame) -> dict[str, int]:
+    """Upsert parsed lines into the stored bar table, rewriting only assets that change.
+
+    Returns how many bars were inserted and replaced; merging the same lines
+    again gives 0 and 0.
+    """
+    stored = read_partitioned(spark, bars_path, asset="string")
+    merged = materialize(merge.merge_candidates(stored, new_lines), "merged-bars")
+    changed = merged.filter(F.col("change") != "kept")
+    counts = {r["change"]: r["count"] for r in changed.groupBy("change").count().collect()}
+    if counts:
+        (merged.join(changed.select("asset").distinct(), "asset", "left_semi").select(*merge.MERGED_COLUMNS)
+         .sortWithinPartitions("asset", "ts").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("asset").parquet(bars_path))
+    return {"inserted": counts.get("inserted", 0), "replaced": counts.get("replaced", 0)}
+
+
 def merge_revised_files(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    """Bar table of the files up to ``cutoff`` with the later files upserted."""
-    merged = merge.merge_revised(*load_sources(spark, folder), cutoff=cutoff)
-    return merged.select(*merge.MERGED_COLUMNS)
+    """Store the bars of the files up to ``cutoff`` and merge the later files into that table."""
+    assets, files, lines = load_sources(spark, folder)
+    old_files, new_files, _ = merge.split_files(files, cutoff)
+    bars_path = f"{fresh_dir(spark, 'merge')}/bars"
+    (bar_lines.winning_lines(bar_lines.parse_lines(assets, old_files, lines)).select(*merge.MERGED_COLUMNS)
+     .sortWithinPartitions("asset", "ts").write.partitionBy("asset").parquet(bars_path))
+    counts = merge_into_bars(spark, bars_path, bar_lines.parse_lines(assets, new_files, lines))
+    log.info("merged revised files: %s", counts)
+    return read_partitioned(spark, bars_path, asset="string").select(*merge.MERGED_COLUMNS)

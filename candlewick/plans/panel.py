@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from candlewick.functions import log_ratio
 from candlewick.operators import indicators, panel, series
 from candlewick.plans.ingest import bars_from_folder
-from candlewick.session import fresh_dir, materialize, read_table
+from candlewick.session import fresh_dir, materialize, read_partitioned, read_table
 
 log = logging.getLogger(__name__)
 
@@ -170,5 +170,5 @@ def run_panel_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
 def labelled_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Run the panel job into a fresh shared folder and return the panel."""
     result = run_panel_job(spark, folder, fresh_dir(spark, "panel"))
-    return spark.read.parquet(result["labelled_panel"]).select(
+    return read_partitioned(spark, result["labelled_panel"], study_id="bigint").select(
         "study_id", "ts", "features", *panel.TARGET_COLUMNS)

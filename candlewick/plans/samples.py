@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import samples as S
 from candlewick.operators import series
 from candlewick.plans.panel import StudyPanel
-from candlewick.session import fresh_dir, materialize
+from candlewick.session import fresh_dir, materialize, read_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -234,7 +234,7 @@ def run_sample_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
     stats = (S.class_balance(b.time_rows, ["study_id", "split"])
              .unionByName(S.class_balance(b.random_ends, ["study_id", "split"])))
     stats.write.mode("overwrite").parquet(paths["class_stats"])
-    written = spark.read.parquet(paths["windows"])
+    written = read_partitioned(spark, paths["windows"], study_id="bigint", split="string")
     with_windows = written.select("study_id").distinct()
     failed = [r["study_id"] for r in
               b.studies.select("study_id").join(with_windows, "study_id", "left_anti").collect()]
@@ -246,5 +246,5 @@ def run_sample_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
 def training_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sample job into a fresh shared folder and return the windows."""
     result = run_sample_job(spark, folder, fresh_dir(spark, "samples"))
-    return spark.read.parquet(result["windows"]).select(
+    return read_partitioned(spark, result["windows"], study_id="bigint", split="string").select(
         "study_id", "ts", "split", "x", "y", "ret")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.plans import evaluation, ingest, models, panel, samples
-from candlewick.session import fresh_dir, read_table
+from candlewick.session import fresh_dir, read_partitioned, read_table
 from candlewick.streaming.ingest_stream import _table_exists
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def run_study_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
 
 
 def _windows(spark: SparkSession, paths: dict) -> DataFrame:
-    return spark.read.parquet(f"{paths['samples']}/windows").select(
+    return read_partitioned(spark, f"{paths['samples']}/windows", study_id="bigint", split="string").select(
         "study_id", "ts", "split", "x", "y", "ret")
 
 
@@ -77,7 +77,7 @@ def _score_stage(spark: SparkSession, folder: str, paths: dict) -> None:
     run_table = read_table(spark, folder, "runs").select("run_id", "study_id")
     held_out = scored.filter(F.col("split").isin("val", "test"))
     preds = (held_out.join(studies, "study_id").join(run_table, "study_id")
-             .select(F.xxhash64("run_id", "split", "ts").alias("pred_id"), "run_id",
+             .select(F.concat_ws("/", "run_id", "split", F.unix_micros("ts")).alias("pred_id"), "run_id",
                      F.lit(1).alias("epoch"), "split", "asset", "ts", "logit", "y", "ret"))
     preds.write.mode("overwrite").parquet(f"{paths['scores']}/predictions")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructField, StructType
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast of sides that turn out small, skew-join splitting, partition
@@ -61,6 +62,17 @@ def read_table(spark: SparkSession, folder: str, name: str):
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_partitioned(spark: SparkSession, path: str, **types: str):
+    """Read a partitioned table with the stated types of its partition columns.
+
+    Spark would guess them from the folder names and turn a symbol such as
+    ``000001`` into a number.
+    """
+    stated = {name: StructType.fromDDL(f"{name} {kind}")[name].dataType for name, kind in types.items()}
+    schema = StructType([StructField(f.name, stated.get(f.name, f.dataType)) for f in spark.read.parquet(path).schema])
+    return spark.read.schema(schema).parquet(path)
+
+
 def materialize(df, purpose: str = "stage"):
     """Write ``df`` as Parquet into a fresh shared folder and read it back.
 
