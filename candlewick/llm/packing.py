@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from candlewick.session import materialize, read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-#: Words whose ids a task remembers; at this number it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a Python worker remembers (about 200 MB); at this number it starts anew.
+REMEMBERED_WORDS = 1_000_000
 # Stands between words that are tokenized together; never itself remembered.
 MARK = "\x02"
 
@@ -46,11 +47,9 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
         plain = [w for w in words if MARK not in w]
         ids = self._ids("".join(f"{w} {MARK} " for w in plain))
         raw, start = ids.tobytes(), 0
@@ -60,13 +59,20 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        found = [list(map(self.known.get, words)) for words in parts]
-        unseen = {w for words, ids in zip(parts, found) if None in ids for w, i in zip(words, ids) if i is None}
+        words = set().union(*parts)
+        unseen = words.difference(self.known)
+        if len(self.known) + len(unseen) > REMEMBERED_WORDS:
+            self.known.clear()
+            unseen = words
         if unseen:
-            self._learn({w for words in parts for w in words} if len(self.known) + len(unseen) > REMEMBERED_WORDS
-                        else unseen)
-            found = [map(self.known.__getitem__, words) for words in parts]
-        return [b"".join(ids) for ids in found]
+            self._learn(unseen)
+        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that they share the remembered words."""
+    return WordTokenizer(definition)
 
 
 def tokenized(documents: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
@@ -74,7 +80,7 @@ def tokenized(documents: DataFrame, definition: str, end_id: int = END_ID) -> Da
     closing = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before = WordTokenizer(definition), TaskContext.get().partitionId(), 0
+        tokenizer, part, before = word_tokenizer(definition), TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids = [x + closing for x in tokenizer.encode(batch.column("text").to_pylist())]
             ends = before + np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
