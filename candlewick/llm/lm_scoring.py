@@ -124,7 +124,8 @@ def fit_models(documents: DataFrame, wanted: DataFrame) -> MatchedModels:
     The vocabulary is counted without telling the target apart, which spares a shuffle of the texts.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    marks = wanted.select("doc_id", F.lit(True).alias("target")).distinct()
+    # Written first, so that Spark knows how small the ids are and need not shuffle the texts unless they are many.
+    marks = materialize(wanted.select("doc_id").distinct(), "target-ids").withColumn("target", F.lit(True))
     words = _counted(texts.withColumn("target", F.lit(False)), lambda hashes, text: (hashes.view(np.int64), text))
     models = MatchedModels(_most_frequent(materialize(words, "word-counts"), WORDS).column("key").to_numpy())
     texts = texts.join(marks, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
