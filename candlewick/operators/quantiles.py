@@ -1,7 +1,7 @@
 """Exact and approximate quantiles per group, optionally weighted.
 
-The exact path never holds a group's values in one task: values are ranked
-with the blocked :func:`~candlewick.operators.series.number_rows`, cumulative
+The exact path never holds a group's values in one task: equal values are
+first added up to one row, then the distinct values are ranked with the blocked :func:`~candlewick.operators.series.number_rows`, cumulative
 weights come from a blocked running sum, and the order statistics at the two
 ranks around ``q * (N - 1)`` are picked by one aggregation. Weighted
 quantiles equal plain quantiles of the multiset in which each value appears
@@ -37,7 +37,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     keys = list(keys)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     vals = (df.select(*keys, F.col(value).cast("double").alias("_v"), w.alias("_w"))
-            .filter(F.col("_v").isNotNull() & (F.col("_w") > 0)))
+            .filter(F.col("_v").isNotNull() & (F.col("_w") > 0))
+            .groupBy(*keys, "_v").agg(F.sum("_w").alias("_w")))
     ranked = series.number_rows(vals, keys, ["_v"], pos_col="_qp", rows_per_bucket=bucket_rows)
     cum = series.running_sum(ranked, keys, "_w", "_cum", pos_col="_qp", block_rows=block_rows)
     totals = vals.groupBy(*keys).agg(F.sum("_w").alias("n"))

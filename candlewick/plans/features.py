@@ -154,7 +154,7 @@ def run_feature_job(spark: SparkSession, folder: str, out_dir: str) -> str:
     """Write the feature table partitioned by asset; returns its path."""
     path = f"{out_dir}/asset_features"
     (features_from_folder(spark, folder)
-     .sortWithinPartitions("asset", "ts")
+     .hint("rebalance", "asset").sortWithinPartitions("asset", "ts")
      .write.mode("overwrite").partitionBy("asset").parquet(path))
     return path
 

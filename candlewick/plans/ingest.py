@@ -52,7 +52,7 @@ def run_ingest_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
     parsed = bar_lines.parse_lines(assets, files, lines)
     winners = bar_lines.winning_lines(parsed)
     bars_path, audit_path = f"{out_dir}/bars", f"{out_dir}/file_audit"
-    (winners.sortWithinPartitions("asset", "ts")
+    (winners.hint("rebalance", "asset").sortWithinPartitions("asset", "ts")
      .write.mode("overwrite").partitionBy("asset").parquet(bars_path))
     written = spark.read.parquet(bars_path).select("src_path")
     audit = bar_lines.audit(assets, files, lines, winners=written)
@@ -71,8 +71,12 @@ def ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest job into a fresh shared folder and return the written
     bar table."""
     result = run_ingest_job(spark, folder, fresh_dir(spark, "ingest"))
-    return read_partitioned(spark, result["bars"], asset="string").select(
-        "asset", "ts", *bar_lines.BAR_VALUES)
+    return read_bars(spark, result["bars"])
+
+
+def read_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The bar table as :func:`run_ingest_job` stored it."""
+    return read_partitioned(spark, path, asset="string").select("asset", "ts", *bar_lines.BAR_VALUES)
 
 
 def file_audit(spark: SparkSession, folder: str) -> DataFrame:

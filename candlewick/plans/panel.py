@@ -35,11 +35,17 @@ def one_bar_returns(bars: DataFrame) -> DataFrame:
 
 
 class StudyPanel:
-    """Lazily built, materialised pieces of every study's panel."""
+    """Lazily built, materialised pieces of every study's panel.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``ready`` holds pieces that an earlier job has stored, by attribute name;
+    they are used instead of being built again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **ready: DataFrame):
         self.spark = spark
         self.folder = folder
+        for name, piece in ready.items():
+            setattr(self, name, piece)
 
     @cached_property
     def studies(self) -> DataFrame:
@@ -152,23 +158,26 @@ def feature_list(spark: SparkSession, folder: str) -> DataFrame:
     return StudyPanel(spark, folder).feature_list()
 
 
-def run_panel_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
+def write_panel(ctx: StudyPanel, out_dir: str) -> dict:
     """Write the labelled panel partitioned by study. A study whose target
     has no bars is reported and left out instead of failing the others."""
-    ctx = StudyPanel(spark, folder)
     with_bars = ctx.bars.select(F.col("asset").alias("target")).distinct()
     failed = [r["study_id"] for r in
               ctx.studies.join(with_bars, "target", "left_anti").select("study_id").collect()]
     if failed:
         log.warning("studies whose target has no bars: %s", failed)
     path = f"{out_dir}/labelled_panel"
-    (ctx.labelled().sortWithinPartitions("study_id", "ts")
+    (ctx.labelled().hint("rebalance", "study_id").sortWithinPartitions("study_id", "ts")
      .write.mode("overwrite").partitionBy("study_id").parquet(path))
     return {"labelled_panel": path, "failed_studies": failed}
 
 
 def labelled_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Run the panel job into a fresh shared folder and return the panel."""
-    result = run_panel_job(spark, folder, fresh_dir(spark, "panel"))
-    return read_partitioned(spark, result["labelled_panel"], study_id="bigint").select(
+    return read_panel(spark, write_panel(StudyPanel(spark, folder), fresh_dir(spark, "panel"))["labelled_panel"])
+
+
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The labelled panel as :func:`write_panel` stored it."""
+    return read_partitioned(spark, path, study_id="bigint").select(
         "study_id", "ts", "features", *panel.TARGET_COLUMNS)

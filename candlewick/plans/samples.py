@@ -105,29 +105,37 @@ class SampleBuilder(StudyPanel):
         arrays = S.scaler_arrays(self.scaler, self.names)
         return materialize(S.scale_rows(self.axis_rows, arrays), "scaled")
 
-    @cached_property
-    def sliding(self) -> DataFrame:
+    def cut_sliding(self) -> DataFrame:
+        """Windows inside each split of the chronological studies."""
         rows = (self.time_rows.select("study_id", "split", "ts", "y_up", "logret_next")
                 .join(self.scaled.select("study_id", "ts", "x"), ["study_id", "ts"]))
         numbered = series.number_rows(rows, ["study_id", "split"], ["ts"], pos_col="_q")
         cut = S.windows_by_length(numbered, self.time_studies, ["study_id", "split"], "_q")
-        return materialize(
-            cut.filter(F.col("xs").isNotNull() & F.col("y_up").isNotNull()).select(
-                "study_id", "split", "ts", F.col("xs").alias("x"),
-                F.col("y_up").cast("int").alias("y"), F.col("logret_next").alias("ret")),
-            "sliding-windows")
+        return cut.filter(F.col("xs").isNotNull() & F.col("y_up").isNotNull()).select(
+            "study_id", "split", "ts", F.col("xs").alias("x"),
+            F.col("y_up").cast("int").alias("y"), F.col("logret_next").alias("ret"))
+
+    def cut_indexed(self) -> DataFrame:
+        """Windows at the chosen ends of the random-mode studies.
+
+        Splits and labels join the single rows, so no finished window is shuffled.
+        """
+        ends = self.random_ends.select("study_id", "ts", "split", "y_up", "logret_next")
+        rows = (self.scaled.select("study_id", "ts", "pos", "x")
+                .join(self.random_studies.select("study_id"), "study_id")
+                .join(ends, ["study_id", "ts"], "left"))
+        cut = S.windows_by_length(rows, self.random_studies, ["study_id"], "pos")
+        return cut.filter(F.col("split").isNotNull()).select(
+            "study_id", "ts", "pos", "split", F.col("xs").alias("x"),
+            F.col("y_up").cast("int").alias("y"), F.col("logret_next").alias("ret"))
+
+    @cached_property
+    def sliding(self) -> DataFrame:
+        return materialize(self.cut_sliding(), "sliding-windows")
 
     @cached_property
     def indexed(self) -> DataFrame:
-        rows = self.scaled.join(self.random_studies.select("study_id"), "study_id")
-        cut = S.windows_by_length(rows.select("study_id", "ts", "pos", "x"),
-                                  self.random_studies, ["study_id"], "pos")
-        ends = self.random_ends.select("study_id", "ts", "pos", "split", "y_up", "logret_next")
-        return materialize(
-            ends.join(cut.select("study_id", "ts", "xs"), ["study_id", "ts"]).select(
-                "study_id", "ts", "pos", "split", F.col("xs").alias("x"),
-                F.col("y_up").cast("int").alias("y"), F.col("logret_next").alias("ret")),
-            "indexed-windows")
+        return materialize(self.cut_indexed(), "indexed-windows")
 
     def class_weights(self) -> DataFrame:
         train = self.sliding.filter(F.col("split") == "train")
@@ -219,13 +227,12 @@ def balanced_resample(spark: SparkSession, folder: str) -> DataFrame:
     return S.balanced_draws(train, b.class_weights(), b.time_studies)
 
 
-def run_sample_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
+def write_samples(b: SampleBuilder, out_dir: str) -> dict:
     """Write windows (partitioned by study and split), scaler statistics and
     class statistics; studies with an empty split or no window are reported
     and left out."""
-    b = SampleBuilder(spark, folder)
-    windows = (b.indexed.select("study_id", "ts", "split", "x", "y", "ret")
-               .unionByName(b.sliding.select("study_id", "ts", "split", "x", "y", "ret")))
+    windows = (b.cut_indexed().select("study_id", "ts", "split", "x", "y", "ret")
+               .unionByName(b.cut_sliding().select("study_id", "ts", "split", "x", "y", "ret")))
     paths = {k: f"{out_dir}/{k}" for k in ("windows", "scaler", "class_stats")}
     (windows.sortWithinPartitions("study_id", "split", "ts")
      .write.mode("overwrite").partitionBy("study_id", "split").parquet(paths["windows"]))
@@ -234,7 +241,7 @@ def run_sample_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
     stats = (S.class_balance(b.time_rows, ["study_id", "split"])
              .unionByName(S.class_balance(b.random_ends, ["study_id", "split"])))
     stats.write.mode("overwrite").parquet(paths["class_stats"])
-    written = read_partitioned(spark, paths["windows"], study_id="bigint", split="string")
+    written = read_partitioned(b.spark, paths["windows"], study_id="bigint", split="string")
     with_windows = written.select("study_id").distinct()
     failed = [r["study_id"] for r in
               b.studies.select("study_id").join(with_windows, "study_id", "left_anti").collect()]
@@ -245,6 +252,6 @@ def run_sample_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
 
 def training_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sample job into a fresh shared folder and return the windows."""
-    result = run_sample_job(spark, folder, fresh_dir(spark, "samples"))
+    result = write_samples(SampleBuilder(spark, folder), fresh_dir(spark, "samples"))
     return read_partitioned(spark, result["windows"], study_id="bigint", split="string").select(
         "study_id", "ts", "split", "x", "y", "ret")

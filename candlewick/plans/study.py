@@ -3,8 +3,8 @@
 Stages run in order and each writes its outputs under one output folder:
 
 1. ``ingest``: bar table (by asset) and file audit;
-2. ``panel``: labelled panel (by study);
-3. ``samples``: windows (by study and split), scaler and class statistics;
+2. ``panel``: labelled panel (by study) and feature list, from the stored bars;
+3. ``samples``: windows (by study and split), scaler and class statistics, from the stored panel;
 4. ``models``: one fitted classifier per study and the candidate table;
 5. ``scores``: every window scored, as predictions of each of the study's runs;
 6. ``evaluation``: the evaluation report per run.
@@ -45,8 +45,8 @@ def run_study_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
     paths = {s: f"{out_dir}/{s}" for s in STAGES}
     runners = {
         "ingest": lambda: ingest.run_ingest_job(spark, folder, paths["ingest"]),
-        "panel": lambda: panel.run_panel_job(spark, folder, paths["panel"]),
-        "samples": lambda: samples.run_sample_job(spark, folder, paths["samples"]),
+        "panel": lambda: _panel_stage(spark, folder, paths),
+        "samples": lambda: _sample_stage(spark, folder, paths),
         "models": lambda: _fit_stage(spark, paths),
         "scores": lambda: _score_stage(spark, folder, paths),
         "evaluation": lambda: _evaluation_stage(spark, folder, paths),
@@ -60,6 +60,18 @@ def run_study_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
     return paths
 
 
+def _panel_stage(spark: SparkSession, folder: str, paths: dict) -> None:
+    pieces = panel.StudyPanel(spark, folder, bars=ingest.read_bars(spark, f"{paths['ingest']}/bars"))
+    panel.write_panel(pieces, paths["panel"])
+    pieces.feature_list().write.mode("overwrite").parquet(f"{paths['panel']}/feature_list")
+
+
+def _sample_stage(spark: SparkSession, folder: str, paths: dict) -> None:
+    stored = panel.read_panel(spark, f"{paths['panel']}/labelled_panel")
+    names = spark.read.parquet(f"{paths['panel']}/feature_list")
+    samples.write_samples(samples.SampleBuilder(spark, folder, panel_rows=stored, names=names), paths["samples"])
+
+
 def _windows(spark: SparkSession, paths: dict) -> DataFrame:
     return read_partitioned(spark, f"{paths['samples']}/windows", study_id="bigint", split="string").select(
         "study_id", "ts", "split", "x", "y", "ret")

@@ -12,7 +12,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.plans import panel, samples
+from candlewick.plans import ingest, panel, samples, study
 
 HEADER = ("timeOpen;timeClose;timeHigh;timeLow;name;open;high;low;close;volume;marketCap;"
           "circulatingSupply;timestamp")
@@ -99,3 +99,26 @@ def test_random_split_sizes_and_neutral_rows(spark, folder):
     assert counts["val"] == math.floor(n * (0.2 / 1.1))
     again = samples.SampleBuilder(spark, folder).random_ends.filter("study_id = 2").collect()
     assert {(r["ts"], r["split"]) for r in again} == {(r["ts"], r["split"]) for r in split}
+
+
+def test_later_stages_need_no_raw_lines(spark, folder, tmp_path):
+    paths = {stage: str(tmp_path / stage) for stage in study.STAGES}
+    ingest.run_ingest_job(spark, folder, paths["ingest"])
+    settings = str(tmp_path / "settings")  # the studies alone
+    spark.read.parquet(f"{folder}/studies.parquet").write.parquet(f"{settings}/studies.parquet")
+    study._panel_stage(spark, settings, paths)
+    study._sample_stage(spark, settings, paths)
+    columns = ["study_id", "ts", "split", "x", "y", "ret"]
+    stored = study._windows(spark, paths).select(columns)
+    b = samples.SampleBuilder(spark, folder)
+    direct = b.indexed.select(columns).unionByName(b.sliding.select(columns))
+    rows = {(r["study_id"], r["ts"], r["split"]): r for r in stored.collect()}
+    assert rows == {(r["study_id"], r["ts"], r["split"]): r for r in direct.collect()}
+    assert {r["study_id"] for r in rows.values()} == {1, 2}
+
+    # A window is the scaled rows up to its end, whichever split they are in.
+    scaled = {r["pos"]: r["x"] for r in b.scaled.filter("study_id = 2").collect()}
+    for end in b.random_ends.filter("study_id = 2").collect():
+        window = rows[2, end["ts"], end["split"]]
+        assert window["x"] == [scaled[p] for p in range(end["pos"] - WINDOW + 1, end["pos"] + 1)]
+        assert window["y"] == end["y_up"] and window["ret"] == end["logret_next"]
