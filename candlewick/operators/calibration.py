@@ -103,15 +103,15 @@ def apply_isotonic(df: DataFrame, knots: DataFrame, keys: Sequence[str], row_key
     """Map ``x`` through each group's knots: exact at a knot, linear between
     neighbouring knots, clipped to the end values outside. Rows of groups
     without knots (or with a NULL ``x``) get NULL. ``row_key`` must be a
-    unique, non-null long column of ``df``."""
+    unique, non-null column of ``df``."""
     keys = list(keys)
-    rows = df.withColumn("_row", F.col(row_key).cast("long"))
+    rows = df.withColumn("_row", F.col(row_key))
     knot_type = "struct<kx:double,kv:double>"
     queries = (rows.filter(F.col(x).isNotNull())
                .select(*keys, F.col(x).cast("double").alias("_x"), "_row",
                        F.lit(None).cast(knot_type).alias("_k")))
     marks = knots.select(*keys, F.col(x).cast("double").alias("_x"),
-                         F.lit(None).cast("long").alias("_row"),
+                         F.lit(None).cast(df.schema[row_key].dataType).alias("_row"),
                          F.struct(F.col(x).cast("double").alias("kx"),
                                   F.col("value").cast("double").alias("kv")).alias("_k"))
     # At equal x the knot sorts first (NULL _row), so a query on a knot reads
