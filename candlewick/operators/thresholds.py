@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import series
 from candlewick.operators.metrics import SHARPE_MIN_STD, rates_from_counts
+from candlewick.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -100,12 +101,33 @@ def sharpe_sweep(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cos
     keys = list(keys)
     valid = rows.filter(F.col(ret).isNotNull() & F.col(prob).isNotNull()).withColumn(
         "_j", last_candidate_at_or_below(F.col(prob)))
+    summed = profit_steps(valid, keys, order, F.lit(GRID_SIZE), cost, ret, block_rows)
+    counts = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    full = _grid(counts.select(*keys)).join(summed, keys + ["i"], "left")
+    sums = _prefix(full, keys, ["s1", "s2"]).join(counts, keys)
+    return sums.select(*keys, "i", "n", *profit_rates())
+
+
+def profit_rates() -> list[Column]:
+    """Mean, population deviation and Sharpe from ``n``, the sum ``s1`` of
+    profits and the sum ``s2`` of their squares."""
+    mean = F.col("s1") / F.col("n")
+    std = F.sqrt(F.greatest(F.col("s2") / F.col("n") - mean * mean, F.lit(0.0)))
+    return [mean.alias("mean"), std.alias("std"), F.when(std > SHARPE_MIN_STD, mean / std).alias("sharpe")]
+
+
+def profit_steps(valid: DataFrame, keys: list[str], order: Sequence[str], top: Column, cost: str = "cost",
+                 ret: str = "ret", block_rows: int = series.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """By how much the sums of profits and of squared profits change at each
+    candidate ``i``, for rows whose class is 1 up to candidate ``_j``.
+
+    ``top`` is an index past the last candidate.
+    """
     numbered = series.number_rows(valid, keys, list(order), pos_col="_sp")
     halo = series.with_halo(numbered, pos_col="_sp", before=1, block_rows=block_rows)
     w = series.block_window(keys, "_sp")
     stepped = series.core_rows(halo.withColumn("_jp", F.lag("_j", 1).over(w)))
     j, jp, r, c = F.col("_j"), F.col("_jp"), F.col(ret), F.col(cost)
-    top = F.lit(GRID_SIZE)
     first = F.col("_sp") == 0
     lo, hi = F.least(j, jp), F.greatest(j, jp)
     up_side = j >= jp  # inside the flip range the new position is long
@@ -123,16 +145,26 @@ def sharpe_sweep(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cos
                            (hi + 1, top, piece(short, zero))])
     events = stepped.select(*keys, F.explode(F.when(first, first_parts)
                                              .otherwise(later_parts)).alias("e"))
-    summed = events.groupBy(*keys, F.col("e.i").alias("i")).agg(
+    return events.groupBy(*keys, F.col("e.i").alias("i")).agg(
         F.sum("e.s1").alias("s1"), F.sum("e.s2").alias("s2"))
-    counts = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    full = _grid(counts.select(*keys)).join(summed, keys + ["i"], "left")
-    sums = _prefix(full, keys, ["s1", "s2"]).join(counts, keys)
-    mean = F.col("s1") / F.col("n")
-    var = F.greatest(F.col("s2") / F.col("n") - mean * mean, F.lit(0.0))
-    std = F.sqrt(var)
-    return sums.select(*keys, "i", "n", mean.alias("mean"), std.alias("std"),
-                       F.when(std > SHARPE_MIN_STD, mean / std).alias("sharpe"))
+
+
+def count_score() -> Column:
+    """The score that ``metric_name`` asks for, from counts and rates."""
+    return (F.when(F.col("metric_name") == "accuracy", F.col("accuracy"))
+            .when(F.col("metric_name").isin("balanced_accuracy", "balanced"),
+                  F.when(((F.col("tp") + F.col("fn")) > 0) & ((F.col("tn") + F.col("fp")) > 0),
+                         F.col("balanced_accuracy")))
+            .when(F.col("metric_name") == "f1", F.col("f1")))
+
+
+def known_settings(runs: DataFrame) -> DataFrame:
+    """``(run_id, metric_name, cost)`` of the runs with a known metric; others are logged."""
+    settings = runs.select("run_id", F.lower("threshold_metric").alias("metric_name"), "cost")
+    bad = settings.filter(~F.col("metric_name").isin(*METRICS)).select("run_id").collect()
+    if bad:
+        log.warning("runs with an unknown threshold metric: %s", [r["run_id"] for r in bad])
+    return settings.filter(F.col("metric_name").isin(*METRICS))
 
 
 def threshold_sweep(rows: DataFrame, runs: DataFrame, prob: str = "prob_cal",
@@ -144,12 +176,7 @@ def threshold_sweep(rows: DataFrame, runs: DataFrame, prob: str = "prob_cal",
     and ``cost``. A run with an unknown metric name fails alone: it gets no
     rows and is logged.
     """
-    metric = F.lower(F.col("threshold_metric"))
-    settings = runs.select("run_id", metric.alias("metric_name"), "cost")
-    bad = settings.filter(~F.col("metric_name").isin(*METRICS)).select("run_id").collect()
-    if bad:
-        log.warning("runs with an unknown threshold metric: %s", [r["run_id"] for r in bad])
-    settings = settings.filter(F.col("metric_name").isin(*METRICS))
+    settings = known_settings(runs)
     labelled = rows.filter(F.col("y").isNotNull()).join(settings, "run_id")
     counted = count_sweep(labelled.filter(F.col("metric_name") != "sharpe"), ["run_id"],
                           prob=prob)
@@ -157,11 +184,7 @@ def threshold_sweep(rows: DataFrame, runs: DataFrame, prob: str = "prob_cal",
                           list(order), prob=prob)
     score_counts = counted.join(settings, "run_id").select(
         "run_id", "i", "metric_name",
-        F.when(F.col("metric_name") == "accuracy", F.col("accuracy"))
-        .when(F.col("metric_name").isin("balanced_accuracy", "balanced"),
-              F.when(((F.col("tp") + F.col("fn")) > 0) & ((F.col("tn") + F.col("fp")) > 0),
-                     F.col("balanced_accuracy")))
-        .when(F.col("metric_name") == "f1", F.col("f1")).alias("score"))
+        count_score().alias("score"))
     score_sharpe = traded.join(settings, "run_id").select(
         "run_id", "i", "metric_name", F.col("sharpe").alias("score"))
     return (score_counts.unionByName(score_sharpe)
@@ -187,3 +210,73 @@ def select_threshold(sweep: DataFrame, rows: DataFrame) -> DataFrame:
                       .alias("thr"),
                       F.when(ok, F.col("_best.score")).alias("score"),
                       (~ok).alias("fallback"))
+
+
+SCORE_TIE = 1e-9
+
+
+def _ranked_candidates(rows: DataFrame, candidates: Sequence[float] | None) -> tuple[DataFrame, DataFrame]:
+    """Candidates as ``(run_id, i, thr)``, ascending from ``i`` = 0, and the rows
+    with ``_j``, the last candidate at or below their ``prob`` (-1: none)."""
+    if candidates is not None:
+        steps = sorted({float(c) for c in candidates})
+        listed = F.array(*[F.lit(c) for c in steps])
+        grid = rows.select("run_id").distinct().select("run_id", F.posexplode(listed).alias("i", "thr"))
+        return grid, rows.withColumn("_j", F.size(F.filter(listed, lambda c: c <= F.col("prob"))) - 1)
+    values = rows.select("run_id", F.col("prob").alias("thr"))
+    ones = rows.select("run_id", F.lit(1.0).alias("thr"))
+    grid = materialize(series.number_rows(values.unionByName(ones).distinct(), ["run_id"], ["thr"], pos_col="i"),
+                       "candidates")
+    return grid, rows.join(grid.select("run_id", F.col("thr").alias("prob"), F.col("i").alias("_j")),
+                           ["run_id", "prob"])
+
+
+def best_candidate(rows: DataFrame, runs: DataFrame, candidates: Sequence[float] | None = None,
+                   prob: str = "prob_cal", order: Sequence[str] = ("ts", "pred_id")) -> DataFrame:
+    """``(run_id, thr, score)``: the lowest candidate with the best score by the run's metric.
+
+    Without ``candidates``, a run's own distinct probabilities and 1.0 are tried,
+    which covers every way a threshold up to 1 can divide its rows. Scores within
+    1e-9 are equal. A run whose rows hold fewer than two labels, or without any
+    score, gets 0.5 and no score; one with an unknown metric gets no row.
+    """
+    settings = known_settings(runs)
+    labelled = materialize(
+        rows.filter(F.col("y").isNotNull() & F.col(prob).isNotNull()).join(settings, "run_id")
+        .select("run_id", *order, F.col(prob).alias("prob"), F.col("y").cast("double").alias("y"), "ret", "cost",
+                "metric_name"), "labelled")
+    grid, placed = _ranked_candidates(labelled, candidates)
+    placed = materialize(placed, "placed")
+    trades = F.col("metric_name") == "sharpe"
+
+    # A row counts as class 0 from the first candidate above its probability on.
+    turned = placed.filter(~trades).groupBy("run_id", (F.col("_j") + 1).alias("i")).agg(
+        F.sum("y").alias("_up"), F.sum(1 - F.col("y")).alias("_down"))
+    totals = placed.filter(~trades).groupBy("run_id", "metric_name").agg(
+        F.sum("y").alias("_ups"), F.sum(1 - F.col("y")).alias("_downs"))
+    counted = grid.join(totals, "run_id").join(turned, ["run_id", "i"], "left")
+    for source, out in (("_up", "fn"), ("_down", "tn")):
+        counted = series.running_sum(counted, ["run_id"], source, out, pos_col="i")
+    counted = counted.withColumns({"tp": F.col("_ups") - F.col("fn"), "fp": F.col("_downs") - F.col("tn")})
+    by_count = counted.withColumns(rates_from_counts()).select("run_id", "thr", count_score().alias("score"))
+
+    traded = placed.filter(trades & F.col("ret").isNotNull())
+    sizes = traded.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
+    past_last = F.lit(2**31 - 1)
+    profits = grid.join(sizes, "run_id").join(
+        profit_steps(traded, ["run_id"], order, past_last), ["run_id", "i"], "left")
+    for name in ("s1", "s2"):
+        profits = series.running_sum(profits.withColumnRenamed(name, f"_{name}"), ["run_id"], f"_{name}", name,
+                                     pos_col="i")
+    by_profit = profits.select("run_id", "thr", *profit_rates()).select("run_id", "thr", F.col("sharpe").alias("score"))
+
+    scores = materialize(by_count.unionByName(by_profit).filter("score is not null and not isnan(score)"), "scores")
+    top = scores.groupBy("run_id").agg(F.max("score").alias("score"))
+    first = (scores.join(top.withColumnRenamed("score", "_best"), "run_id")
+             .filter(F.col("score") > F.col("_best") - SCORE_TIE)
+             .groupBy("run_id").agg(F.min("thr").alias("thr"), F.max("_best").alias("score")))
+    labels = labelled.groupBy("run_id").agg((F.min("y") < F.max("y")).alias("_both"))
+    chosen = F.col("_both") & F.col("thr").isNotNull()
+    return labels.join(first, "run_id", "left").select(
+        "run_id", F.when(chosen, F.col("thr")).otherwise(F.lit(FALLBACK_THRESHOLD)).alias("thr"),
+        F.when(chosen, F.col("score")).alias("score"))

@@ -9,11 +9,13 @@ once; probabilities are the logistic function of the logit.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import calibration, losses, metrics, thresholds
+from candlewick.operators.equity import equity_curve
 from candlewick.operators.smoothing import centred_smooth
 from candlewick.plans.ingest import bars_from_folder
 from candlewick.session import fresh_dir, materialize, read_partitioned, read_table
@@ -315,6 +317,24 @@ def _test_report_rows(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("thr", F.coalesce("thr", F.lit(thresholds.FALLBACK_THRESHOLD))))
 
 
+def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's test predictions played at its tuned threshold, bar by bar."""
+    rows = materialize(_test_report_rows(spark, folder).filter(F.col("y").isNotNull())
+                       .join(runs(spark, folder).select("run_id", "cost"), "run_id"), "test-rows")
+    trades = materialize(metrics.long_short_pnl(rows, ["run_id"], ["ts", "pred_id"], thr="thr", prob="prob_cal"),
+                         "trades")
+    return equity_curve(trades, ["run_id"], ["ts", "pred_id"]).select(
+        "pred_id", "run_id", "ts", "position", "pnl", "equity", "hold", "drawdown", "changes")
+
+
+def threshold_from_candidates(spark: SparkSession, folder: str,
+                              candidates: Sequence[float] | None = None) -> DataFrame:
+    """Decision threshold per run among the caller's candidates, by default
+    among all that make a difference."""
+    run_table, _cal, val = _sweep_inputs(spark, folder)
+    return thresholds.best_candidate(val, run_table, candidates)
+
+
 def _with_target_close(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
     bars = bars_from_folder(spark, folder).select(
         "asset", "ts", F.col("close").alias("target_close"))

@@ -150,10 +150,13 @@ def features_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return ind.asset_features(bars_from_folder(spark, folder))
 
 
-def run_feature_job(spark: SparkSession, folder: str, out_dir: str) -> str:
-    """Write the feature table partitioned by asset; returns its path."""
+def run_feature_job(spark: SparkSession, folder: str, out_dir: str, bars: DataFrame | None = None) -> str:
+    """Write the feature table partitioned by asset; returns its path.
+
+    ``bars`` takes the place of the folder's own bars, for instance daily ones.
+    """
     path = f"{out_dir}/asset_features"
-    (features_from_folder(spark, folder)
+    (ind.asset_features(bars_from_folder(spark, folder) if bars is None else bars)
      .hint("rebalance", "asset").sortWithinPartitions("asset", "ts")
      .write.mode("overwrite").partitionBy("asset").parquet(path))
     return path

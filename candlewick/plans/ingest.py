@@ -11,11 +11,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators.rollup import daily_bars
 from candlewick.session import fresh_dir, materialize, read_partitioned, read_table
-from candlewick.sources import bar_lines, merge, quality
+from candlewick.sources import bar_lines, csv_folder, merge, quality
 
 log = logging.getLogger(__name__)
 
+BAR_TABLE_SCHEMA = ", ".join(["asset string", "ts timestamp", *[f"{c} double" for c in bar_lines.BAR_VALUES],
+                              "src_path string", "src_line int"])
+
 
 def load_sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The catalogue, the file listing and the line table, pruned to the
@@ -38,6 +42,11 @@ def bars_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
+    """Write the bar table and the file audit of a data folder; see :func:`write_bars`."""
+    return write_bars(*load_sources(spark, folder), out_dir)
+
+
+def write_bars(assets: DataFrame, files: DataFrame, lines: DataFrame, out_dir: str) -> dict:
     """Write the bar table (partitioned by asset) and the file audit.
 
     The bar table keeps each bar's source file and line (``src_path``,
@@ -48,13 +57,13 @@ def run_ingest_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
     audit table) and the catalogued assets without any readable file, which
     are reported rather than failing the job.
     """
-    assets, files, lines = load_sources(spark, folder)
+    spark = assets.sparkSession
     parsed = bar_lines.parse_lines(assets, files, lines)
     winners = bar_lines.winning_lines(parsed)
     bars_path, audit_path = f"{out_dir}/bars", f"{out_dir}/file_audit"
     (winners.hint("rebalance", "asset").sortWithinPartitions("asset", "ts")
      .write.mode("overwrite").partitionBy("asset").parquet(bars_path))
-    written = spark.read.parquet(bars_path).select("src_path")
+    written = spark.read.schema(BAR_TABLE_SCHEMA).parquet(bars_path).select("src_path")
     audit = bar_lines.audit(assets, files, lines, winners=written)
     audit.write.mode("overwrite").parquet(audit_path)
     audit_written = spark.read.parquet(audit_path)
@@ -79,6 +88,31 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, asset="string").select("asset", "ts", *bar_lines.BAR_VALUES)
 
 
+def ingest_csv_folder(spark: SparkSession, assets: DataFrame, root: str, out_dir: str) -> DataFrame:
+    """Ingest the CSV exports below ``root`` and return the written bar table.
+
+    ``assets (asset, folder)`` is the catalogue; ``src_path`` and ``src_line`` say
+    which line of which file each bar comes from.
+    """
+    listing = materialize(csv_folder.list_csv_files(spark, assets, root), "csv-listing")
+    lines = csv_folder.read_lines(spark, listing)
+    written = write_bars(assets, listing.select("path", "folder", "modified_at"), lines, out_dir)
+    return spark.read.schema(BAR_TABLE_SCHEMA).parquet(written["bars"]).select(
+        "asset", "ts", *bar_lines.BAR_VALUES, "src_path", "src_line")
+
+
+def roll_up_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one bar per asset and day, partitioned by asset, and return the table.
+
+    Pass it to ``features.run_feature_job`` or ``panel.StudyPanel`` as ``bars`` to
+    build indicators and panels on daily bars.
+    """
+    path = f"{fresh_dir(spark, 'daily')}/bars"
+    (daily_bars(bars_from_folder(spark, folder)).hint("rebalance", "asset").sortWithinPartitions("asset", "ts")
+     .write.partitionBy("asset").parquet(path))
+    return read_partitioned(spark, path, asset="string").select("asset", "ts", *bar_lines.BAR_VALUES, "bars")
+
+
 def file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per listed file: whether ingest reads it and its line counts."""
     return bar_lines.audit(*load_sources(spark, folder))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import log_ratio
-from candlewick.operators import indicators, panel, series
+from candlewick.operators import indicators, panel, relations, series
 from candlewick.plans.ingest import bars_from_folder
 from candlewick.session import fresh_dir, materialize, read_partitioned, read_table
 
@@ -120,6 +120,12 @@ def rolling_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return StudyPanel(spark, folder).correlations
 
 
+def related_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """The assets whose returns move most closely with each study's target."""
+    ctx = StudyPanel(spark, folder)
+    return relations.related_assets(ctx.returns, ctx.studies.select("target"))
+
+
 def regime_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     """Exact 0.33 / 0.66 quantiles of the target's rolling volatility."""
     ctx = StudyPanel(spark, folder)
