@@ -55,19 +55,39 @@ class Sentences:
 
 
 class LabelledSentences:
-    """The features of all sampled texts, gathered slice by slice to keep working memory small."""
+    """The telling features of all sampled texts, gathered slice by slice to keep working memory small.
+
+    A feature is telling if it occurs in clearly more, or clearly fewer, toxic
+    documents than chance gives.
+    """
 
     def __init__(self, batches: Iterable[pa.RecordBatch]):
-        toxic, text, feature, sentence, n_sentences = [], [], [], [], 0
+        toxic, text, pieces, n_texts, n_sentences = [], [], [], 0, 0
+        documents, bad = np.zeros(WEIGHTS, np.int64), np.zeros(WEIGHTS, np.int64)
         for batch in slices(batches):
-            parts = Sentences(batch.column("text"))
-            text.append(parts.text + sum(map(len, toxic)))
-            feature.append(parts.feature)
-            sentence.append(parts.sentence + np.int32(n_sentences))
-            toxic.append(batch.column("toxic").to_numpy())
+            parts, labels = Sentences(batch.column("text")), batch.column("toxic").to_numpy()
+            # A text lies in one slice, so documents can be counted slice by slice.
+            held = np.unique(parts.text[parts.sentence].astype(np.int64) * WEIGHTS + parts.feature)
+            feature = held % WEIGHTS
+            documents += np.bincount(feature, minlength=WEIGHTS)
+            bad += np.bincount(feature[labels[held // WEIGHTS] == 1], minlength=WEIGHTS)
+            text.append(parts.text + n_texts)
+            pieces.append((parts.feature, parts.sentence + np.int32(n_sentences)))
+            toxic.append(labels)
+            n_texts += len(labels)
             n_sentences += len(parts.text)
         join = lambda arrays: np.concatenate(arrays) if arrays else np.zeros(0, np.int32)
-        self.toxic, self.text, self.feature, self.sentence = map(join, (toxic, text, feature, sentence))
+        self.toxic, self.text = join(toxic), join(text)
+        telling = telling_features(documents, bad, self.toxic)
+        kept = [(feature[telling[feature]], sentence[telling[feature]]) for feature, sentence in pieces]
+        self.feature, self.sentence = join([f for f, _ in kept]), join([s for _, s in kept])
+
+
+def telling_features(documents: np.ndarray, bad: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which features tell, by how many documents and toxic documents hold each."""
+    share = (toxic == 1).mean() if len(toxic) else 0.0
+    spread = np.sqrt(np.maximum(documents * share * (1 - share), 1e-9))
+    return (np.abs(bad - documents * share) >= LEAST_DEVIATION * spread) & (documents >= LEAST_DOCUMENTS)
 
 
 def _chances(weights: np.ndarray, bias: float, feature: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
@@ -79,24 +99,11 @@ def _noisy_or(chance: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return -np.expm1(np.bincount(text, np.log1p(-np.minimum(chance, 1 - 1e-12)), minlength=n))
 
 
-def telling_features(parts: LabelledSentences) -> np.ndarray:
-    """Which features occur in clearly more, or clearly fewer, toxic documents than chance gives."""
-    held = np.unique(parts.text[parts.sentence].astype(np.int64) * WEIGHTS + parts.feature)
-    toxic = parts.toxic
-    feature, bad = held % WEIGHTS, toxic[held // WEIGHTS] == 1
-    documents = np.bincount(feature, minlength=WEIGHTS)
-    share = (toxic == 1).mean()
-    excess = np.bincount(feature[bad], minlength=WEIGHTS) - documents * share
-    spread = np.sqrt(np.maximum(documents * share * (1 - share), 1e-9))
-    return (np.abs(excess) >= LEAST_DEVIATION * spread) & (documents >= LEAST_DOCUMENTS)
-
-
 def fit_sentences(parts: LabelledSentences) -> tuple[np.ndarray, float]:
     """Weights and bias from texts and their labels, by adaptive gradient steps."""
     toxic = parts.toxic
     n, k = len(toxic), len(parts.text)
-    telling = telling_features(parts)[parts.feature]
-    feature, sentence = parts.feature[telling], parts.sentence[telling]
+    feature, sentence = parts.feature, parts.sentence
     weights, seen, bias, bias_seen = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-8), START, 1e-8
     for _ in range(STEPS if k else 0):
         chance = _chances(weights, bias, feature, sentence, k)
