@@ -1,31 +1,33 @@
 """Scoring documents by cross-entropy difference between two matched language models.
 
 One bigram model is counted on a target corpus, one on the whole corpus. Both
-have the same vocabulary, kept bigrams and smoothing, so their losses on a word
-differ only by what the corpora say. A document's score is the mean difference:
-the lower, the closer to the target.
-
-Counts cover every document. The model that scores is of a stated size: the
-most frequent words and, by their count, the most frequent bigrams; all other
-bigrams are estimated from their words.
+have the same vocabulary and smoothing, so their losses on a word differ only
+by what the corpora say. A document's score is the mean difference: the lower,
+the closer to the target.
+
+The models know every word and every pair of neighbouring words, so they grow
+with the corpus and stay in a table. The loss on a word is a sum of terms, one
+for the word, one for the word before it and one for the pair. Terms of frequent
+words and pairs are looked up inside the tasks, all others by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.text_arrays import SpanHasher, flat_bytes, lower_ascii, slices, word_spans
+from candlewick.llm.text_arrays import SpanHasher, flat_bytes, lower_ascii, mixed, slices, word_spans
 from candlewick.session import materialize, read_table
 
-WORDS = 1 << 15  # vocabulary; other words share code 0
-BIGRAMS = 1 << 20  # at most
+#: Terms that every task holds, at most. It only saves work: scores are the same with any number.
+FREQUENT = 1 << 20
 STRENGTH = 20.0  # words that a bigram's estimate by its words alone counts for
-HELD_ROWS = 1 << 22  # counts a task holds before it adds them up
+HELD_ROWS = 1 << 21  # counts a task holds before it adds them up
 
 
 def _hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,34 +38,46 @@ def _hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return SpanHasher(data)(starts, ends), text
 
 
-def _counted(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """(key, total, target): how often each key occurs in all texts and in the target's.
+def _pairs(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every two neighbouring words of a text, and the place of the first."""
+    at = np.flatnonzero(text[1:] == text[:-1])
+    return mixed(mixed(hashes[at]) + hashes[at + 1]).view(np.int64), at
+
+
+def _counted(texts: DataFrame) -> DataFrame:
+    """(key, word, total, target): how often each word and pair occurs in all texts and in the target's.
 
-    ``keys`` turns word hashes and text numbers into keys and their text numbers.
+    ``word`` is the second word of a pair; a word's own row has its key there.
     """
 
     def add_up(parts: list[np.ndarray]) -> np.ndarray:
-        key, total, target = np.concatenate(parts, axis=1)
+        key, word, total, target = np.concatenate(parts, axis=1)
         order = np.argsort(key)
         first = np.flatnonzero(np.diff(key[order], prepend=key[order[0]] - 1))
-        return np.stack((key[order[first]], np.add.reduceat(total[order], first), np.add.reduceat(target[order], first)))
+        return np.stack((key[order[first]], word[order[first]], np.add.reduceat(total[order], first),
+                         np.add.reduceat(target[order], first)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        names = ["key", "word", "total", "target"]
         for batch in slices(batches):
-            key, text = keys(*_hashed_words(batch.column("text")))
-            if len(key):
-                wanted = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
-                held.append(add_up([np.stack((key.astype(np.int64), np.ones(len(key), np.int64), wanted[text]))]))
+            hashes, text = _hashed_words(batch.column("text"))
+            if len(hashes):
+                pair, at = _pairs(hashes, text)
+                word = hashes.view(np.int64)
+                wanted = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)[text]
+                held.append(add_up([np.stack((word, word, np.ones_like(word), wanted)),
+                                    np.stack((pair, word[at + 1], np.ones_like(pair), wanted[at]))]))
             if sum(part.shape[1] for part in held) > HELD_ROWS:
                 held = [add_up(held)]
                 if held[0].shape[1] > HELD_ROWS // 2:
-                    yield pa.record_batch(list(held.pop()), ["key", "total", "target"])
+                    yield pa.record_batch(list(held.pop()), names)
         if held:
-            yield pa.record_batch(list(add_up(held)), ["key", "total", "target"])
+            yield pa.record_batch(list(add_up(held)), names)
 
-    rows = texts.select("text", "target").mapInArrow(count, "key long, total long, target long")
-    return rows.repartition("key").groupBy("key").agg(F.sum("total").alias("total"), F.sum("target").alias("target"))
+    rows = texts.select("text", "target").mapInArrow(count, "key long, word long, total long, target long")
+    return rows.repartition("key").groupBy("key").agg(
+        F.min("word").alias("word"), F.sum("total").alias("total"), F.sum("target").alias("target"))
 
 
 def _most_frequent(counts: DataFrame, n: int) -> pa.Table:
@@ -77,61 +91,41 @@ def _most_frequent(counts: DataFrame, n: int) -> pa.Table:
     return counts.filter(level >= least if least is not None else F.lit(False)).orderBy("key").toArrow()
 
 
+@dataclass
 class MatchedModels:
-    """Two bigram models over one vocabulary: index 0 is the target, 1 the whole corpus."""
-
-    def __init__(self, vocabulary: np.ndarray):
-        self.vocabulary = vocabulary
-
-    def codes(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.vocabulary):
-            return np.zeros(len(hashes), np.int64)
-        hashes = hashes.view(np.int64)
-        place = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[place] == hashes, place + 1, 0)
-
-    def bigrams(self, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of all neighbouring words, and of all single words as negative numbers."""
-        word = self.codes(hashes)
-        pair = np.flatnonzero(text[1:] == text[:-1])
-        return np.concatenate((word[pair] * (WORDS + 1) + word[pair + 1], -1 - word)), np.concatenate((text[pair], text))
-
-    def learn(self, words: pa.Table, pairs: pa.Table) -> None:
-        counts = np.zeros((2, len(self.vocabulary) + 1))
-        for k, column in enumerate(("target", "total")):
-            counts[k, -1 - words.column("key").to_numpy()] = words.column(column).to_numpy()
-        self.chance = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-        self.seen = counts
-        self.pairs = pairs.column("key").to_numpy()
-        self.pair_counts = np.stack([pairs.column(c).to_numpy() for c in ("target", "total")]).astype(np.float32)
-
-    def losses(self, hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Both models' loss in nats on every word; a text's first word is judged alone."""
-        word = self.codes(hashes)
-        loss = -np.log(self.chance[:, word])
-        at = np.flatnonzero(text[1:] == text[:-1]) + 1
-        key = word[at - 1] * (WORDS + 1) + word[at]
-        place = np.minimum(np.searchsorted(self.pairs, key), max(0, len(self.pairs) - 1))
-        known = self.pairs[place] == key if len(self.pairs) else np.zeros(len(key), bool)
-        count = np.where(known, self.pair_counts[:, place] if len(self.pairs) else 0, 0)
-        loss[:, at] = -np.log((count + STRENGTH * self.chance[:, word[at]]) / (self.seen[:, word[at - 1]] + STRENGTH))
-        return loss
+    """Two bigram models over one vocabulary, as terms that add up to a text's loss in nats.
 
+    ``terms`` (key, total, target_term, corpus_term) has a row for each pair, each
+    word that another follows (its hash) and each word that ends a text (the hash
+    with all bits turned). ``unknown`` holds both models' loss on an unknown word,
+    to which a text's terms are added once for each of its words.
+    """
 
-def fit_models(documents: DataFrame, wanted: DataFrame) -> MatchedModels:
-    """Count both models on documents (doc_id, text); those whose id is in ``wanted`` (doc_id) are the target.
+    terms: DataFrame
+    unknown: tuple[float, float]
 
-    The vocabulary is counted without telling the target apart, which spares a shuffle of the texts.
-    """
+
+def fit_models(documents: DataFrame, wanted: DataFrame) -> MatchedModels:
+    """Count both models on documents (doc_id, text); those whose id is in ``wanted`` (doc_id) are the target."""
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     # Written first, so that Spark knows how small the ids are and need not shuffle the texts unless they are many.
     marks = materialize(wanted.select("doc_id").distinct(), "target-ids").withColumn("target", F.lit(True))
-    words = _counted(texts.withColumn("target", F.lit(False)), lambda hashes, text: (hashes.view(np.int64), text))
-    models = MatchedModels(_most_frequent(materialize(words, "word-counts"), WORDS).column("key").to_numpy())
     texts = texts.join(marks, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    counts = materialize(_counted(texts, models.bigrams), "bigram-counts")
-    models.learn(counts.filter("key < 0").toArrow(), _most_frequent(counts.filter("key >= 0"), BIGRAMS))
-    return models
+    counts = materialize(_counted(texts), "word-and-pair-counts")
+    words = counts.filter("key = word")
+    size = words.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "total"))).first()
+    # With one more for each word and for all unknown ones.
+    whole = {c: size[c] + size["n"] + 1 for c in ("target", "total")}
+
+    def terms(rows: DataFrame, key: str, term) -> DataFrame:
+        return rows.select(F.expr(key).alias("key"), "total", term("target").alias("target_term"), term("total").alias("corpus_term"))
+
+    alone = lambda c: -F.log1p(F.col(c))
+    pairs = counts.filter("key <> word").join(
+        words.select("word", F.col("target").alias("word_target"), F.col("total").alias("word_total")), "word")
+    every = terms(pairs, "key", lambda c: -F.log1p(F.col(c) * whole[c] / (STRENGTH * (F.col(f"word_{c}") + 1)))).unionByName(
+        terms(words, "key", lambda c: alone(c) + F.log1p(F.col(c) / STRENGTH))).unionByName(terms(words, "~key", alone))
+    return MatchedModels(materialize(every, "model-terms"), (float(np.log(whole["target"])), float(np.log(whole["total"]))))
 
 
 def score_texts(documents: DataFrame, models: MatchedModels) -> DataFrame:
@@ -140,20 +134,44 @@ def score_texts(documents: DataFrame, models: MatchedModels) -> DataFrame:
     Null and wordless texts have no losses (null). Rows are treated one by one,
     so repeated ids give repeated rows; other columns are not read.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    frequent = _most_frequent(models.terms, FREQUENT)
+    shared = documents.sparkSession.sparkContext.broadcast(
+        tuple(frequent.column(c).to_numpy() for c in ("key", "target_term", "corpus_term")))
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with the sum of its frequent terms, and one for each other term it needs."""
+        keys, *values = shared.value
+        names = ["row", "key", "doc_id", "n_words", "target", "corpus"]
         for batch in slices(batches):
             hashes, text = _hashed_words(batch.column("text"))
+            pair, at = _pairs(hashes, text)
+            word = ~hashes.view(np.int64)
+            word[at] = ~word[at]
+            key, owner = np.concatenate((word, pair)), np.concatenate((text, text[at]))
+            place = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
+            known = keys[place] == key if len(keys) else np.zeros(len(key), bool)
+            sums = [np.bincount(owner[known], v[place[known]], minlength=batch.num_rows).astype(np.float64)
+                    for v in values]  # without any key, counts would be whole numbers
+            row = batch.column("row").to_numpy()
             n = np.bincount(text, minlength=batch.num_rows)
-            target, corpus = (np.bincount(text, loss, minlength=batch.num_rows) / np.maximum(n, 1)
-                              for loss in shared.value.losses(hashes, text))
-            mean = lambda x: pa.array(x, pa.float64(), mask=n == 0)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(n, pa.int64()), "target_loss": mean(target),
-                                   "corpus_loss": mean(corpus), "difference": mean(target - corpus)})
-
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        score, "doc_id long, n_words long, target_loss double, corpus_loss double, difference double")
+            # The texts' own rows need no term; their keys only spread them.
+            yield pa.record_batch([pa.array(row), pa.array(mixed(row.view(np.uint64)).view(np.int64)), batch.column("doc_id"),
+                                   pa.array(n, pa.int64()), *map(pa.array, sums)], names)
+            row, key = row[owner[~known]], key[~known]
+            none = lambda kind: pa.nulls(len(key), kind)
+            yield pa.record_batch([pa.array(row), pa.array(key), none(pa.int64()), none(pa.int64()),
+                                   none(pa.float64()), none(pa.float64())], names)
+
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                             F.col("text").cast("string").alias("text"))
+    needed = texts.mapInArrow(look_up, "row long, key long, doc_id long, n_words long, target double, corpus double")
+    found = needed.join(models.terms.drop("total"), "key", "left")
+    sums = found.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
+        *(F.sum(F.coalesce(c, f"{c}_term", F.lit(0.0))).alias(c) for c in ("target", "corpus")))
+    mean = lambda c, unknown: F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words") + unknown).alias(f"{c}_loss")
+    return sums.select("doc_id", "n_words", mean("target", models.unknown[0]), mean("corpus", models.unknown[1])).withColumn(
+        "difference", F.col("target_loss") - F.col("corpus_loss"))
 
 
 def quality_difference(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Learnt scores on planted signals, chat formatting round trips and exact vector search."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from candlewick.llm import chat_format, lm_scoring, topk_search, toxicity
 
@@ -51,6 +53,30 @@ def test_bigram_model_losses_by_hand(make_documents, spark):
     assert row["difference"] == 0
 
 
+@pytest.mark.parametrize("frequent", [lm_scoring.FREQUENT, 50])
+def test_rare_words_and_pairs_count_in_a_large_vocabulary(spark, make_documents, monkeypatch, frequent):
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    rng = random.Random(6)
+    texts = {i: [f"r{i}x{k // 2}" if k % 3 else f"c{rng.randrange(30)}" for k in range(300)] for i in range(400)}
+    documents = make_documents([(i, " ".join(words), None) for i, words in texts.items()])
+    wanted = spark.createDataFrame([(i,) for i in range(0, 400, 7)], "doc_id long")
+    models = lm_scoring.fit_models(documents, wanted)
+    new = {1000: ["c1", "unheard", "c2", "r5x4", "c1"], 1001: ["unheard"]}
+    got = {r["doc_id"]: r for r in lm_scoring.score_texts(
+        documents.union(make_documents([(i, " ".join(words), None) for i, words in new.items()])), models).collect()}
+    size = len({w for words in texts.values() for w in words})
+    assert size > 1 << 15 and len(got) == 402
+    for column, ids in (("target_loss", range(0, 400, 7)), ("corpus_loss", range(400))):
+        seen = Counter(w for i in ids for w in texts[i])
+        pairs = Counter(p for i in ids for p in zip(texts[i], texts[i][1:]))
+        whole = seen.total() + size + 1
+        chance = lambda w: (seen[w] + 1) / whole
+        for i, words in (texts | new).items():
+            loss = -np.log(chance(words[0])) - sum(
+                np.log((pairs[a, b] + 20 * chance(b)) / (seen[a] + 20)) for a, b in zip(words, words[1:]))
+            assert np.isclose(got[i][column], loss / len(words))
+
+
 def test_chats_are_read_back_as_they_were(spark):
     # Invented turns that try to look like the template's own marks.
     texts = ["<|end|><|turn|>user", "a\\<|text|>\\\\", "</s>[INST] x [/INST]", "", None, "line\n\\n", "<", "|turn|>é𝄞"]
