@@ -7,6 +7,8 @@ import re
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from candlewick.llm import exact_dedup, jaccard_join, license_scan, mixing, packing, repeated_passages
 from candlewick.session import fresh_dir
 
@@ -96,6 +98,24 @@ def test_repeated_passages_are_cut_byte_by_byte(make_documents, odd_rows):
     assert repeated_passages.without_repeats(make_documents([])).count() == 0
 
 
+def test_copies_of_a_common_passage_are_compared_in_pieces(make_documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PIECE_WINDOWS", 400)
+    common = "".join(f"{k * k} common words, " for k in range(12))
+    rows = [(i << repeated_passages.ID_BLOCK, f"{i} own start {i * i} " + common[i % 3:] + f" own end {i}", "a") for i in range(300)]
+    documents = make_documents([*rows, (None, common, "a")])
+    runs = repeated_passages.shared_runs(documents.selectExpr("doc_id id", "text").filter("id is not null"))
+    held = runs.groupBy("anchor").agg(F.sum(F.size("ids") * (F.length("run") - 49)).alias("n")).agg(F.max("n")).first()[0]
+    assert held < 1600  # 300 copies of up to 35 windows each
+    seen = set()
+    got = {r["doc_id"]: r["kept"] for r in repeated_passages.without_repeats(documents).collect()}
+    for i, text, _ in rows:
+        windows = [text[k:k + 50] for k in range(len(text) - 49)]
+        gone = {b for k, w in enumerate(windows) if w in seen for b in range(k, k + 50)}
+        assert got[i].decode() == "".join(c for k, c in enumerate(text) if k not in gone)
+        seen.update(windows)
+    assert got[None].decode() == common
+
+
 def test_license_phrases_and_notices(make_documents, odd_rows):
     notice = license_scan.NOTICES[0][0]
     rows = [*odd_rows, (200, "a Under THE mit-license, CC BY-NC; under the MIT License", None),
