@@ -1,15 +1,18 @@
 """Finding licence notices with a generalised suffix automaton of licence words.
 
-Every document's words run through one automaton built from all notices. It
-gives, at each word, the longest run ending there that occurs in some notice
-(the matching statistics). Long runs that belong to the same notice and lie
-close together are chained into a span; a span that covers enough of the
-notice labels the document. Short exact phrases are found the same way.
+Every document's words run through one automaton built from whole licence texts
+and the notices that refer to them. It gives, at each word, the longest run
+ending there that occurs in some notice (the matching statistics). Long runs
+that belong to the same notice and lie close together are chained into a span; a
+span that covers enough of the notice labels the document, unless a notice of
+another licence is covered better there. Short exact phrases are found the same way.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +26,38 @@ from candlewick.session import read_table
 
 #: Phrases that label a document wherever their words stand in a row.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
+GNU = (("general", "gpl"), ("lesser general", "lgpl"), ("library general", "lgpl"), ("affero general", "agpl"))
+CREATIVE_COMMONS = (
+    ("attribution", "cc-by"), ("attribution sharealike", "cc-by-sa"), ("attribution noncommercial", "cc-by-nc"),
+    ("attribution noderivatives", "cc-by-nd"), ("attribution noderivs", "cc-by-nd"),
+    ("attribution noncommercial sharealike", "cc-by-nc-sa"), ("attribution noncommercial noderivatives", "cc-by-nc-nd"),
+    ("attribution noncommercial noderivs", "cc-by-nc-nd"))
 #: Openings and usual forms of licence notices.
-NOTICES = (
+OPENINGS = (
     ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
      "documentation files the software to deal in the software without restriction", "mit"),
     ("licensed under the apache license version 2 0 the license you may not use this file except in compliance "
      "with the license", "apache-2"),
     ("redistribution and use in source and binary forms with or without modification are permitted provided that "
      "the following conditions are met", "bsd"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-     "public license as published by the free software foundation", "gpl"),
-    ("this work is licensed under the gnu general public license version 3", "gpl"),
-    ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by"),
+    *((f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {kind} "
+       "public license as published by the free software foundation", label)
+      for kind, label in GNU for work in ("program", "library")),
+    *((f"this work is licensed under the gnu {kind} public license version 3", label) for kind, label in GNU),
+    *((f"this work is licensed under a creative commons {kind} {version} license", label)
+      for kind, label in CREATIVE_COMMONS for version in ("4 0 international", "3 0 unported")),
 )
+#: Whole licences, by file name.
+TEXTS = {"mit": "mit", "apache-2": "apache-2", "bsd": "bsd", "gpl-2": "gpl", "gpl-3": "gpl", "lgpl-2.1": "lgpl",
+         "lgpl-3": "lgpl", "mpl-2": "mpl-2", "cc0": "cc0"}
+
+
+def _whole_text(name: str) -> str:
+    text = Path(__file__).with_name("licenses").joinpath(f"{name}.txt").read_text(encoding="utf-8")
+    return " ".join(re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.lower()))
+
+
+NOTICES = (*OPENINGS, *((_whole_text(name), label) for name, label in TEXTS.items()))
 MIN_RUN = 4  # words of a run that counts towards a span
 MAX_GAP = 6  # words between the runs of a span
 MIN_COVER = 0.6  # share of a notice's words that a span must hold
@@ -44,8 +66,8 @@ MIN_COVER = 0.6  # share of a notice's words that a span must hold
 class NoticeAutomaton:
     """Suffix automaton over several word sequences.
 
-    ``owners`` tells which notices hold a state's words, ``phrases`` which
-    whole phrases end there.
+    ``owners`` tells which notices hold the last ``MIN_RUN`` words of a state,
+    ``phrases`` which whole phrases end there.
     """
 
     def __init__(self, notices: tuple, phrases: tuple):
@@ -57,7 +79,7 @@ class NoticeAutomaton:
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         code = {vocabulary[k]: i for i, k in enumerate(order.tolist())}
-        coded = [[code[word] for word in words] for words in texts]
+        self.coded = coded = [[code[word] for word in words] for words in texts]
         for words in coded:
             state = 0
             for word in words:
@@ -75,6 +97,8 @@ class NoticeAutomaton:
                 self.phrases[state].append((len(words), phrases[k - len(notices)][1]))
         for state in sorted(range(1, len(self.step)), key=self.length.__getitem__):
             self.phrases[state] = self.phrases[state] + self.phrases[self.link[state]]
+            if self.length[self.link[state]] >= MIN_RUN:
+                self.owners[state] = self.owners[self.link[state]]
 
     def _add(self, length: int, link: int, step: dict[int, int]) -> int:
         self.length.append(length)
@@ -110,6 +134,15 @@ class NoticeAutomaton:
         place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[place] == hashes, place, -1)
 
+    def held(self, notice: int, words: list[int]) -> int:
+        """How many words of a notice stand in runs of ``MIN_RUN`` words that ``words`` has too."""
+        runs = lambda codes: zip(*(codes[k:] for k in range(MIN_RUN)))
+        known, end, n = set(runs(words)), 0, 0
+        for at, run in enumerate(runs(self.coded[notice])):
+            if run in known:
+                n, end = n + at + MIN_RUN - max(at, end), at + MIN_RUN
+        return n
+
     def follow(self, words: list[int]) -> Iterator[tuple[int, int, int]]:
         """(end, state, length): the longest known run that ends at each word."""
         state = length = 0
@@ -122,8 +155,12 @@ class NoticeAutomaton:
             yield end, state, length
 
 
-def _chain(runs: list[tuple[int, int, set[int]]], sizes: list[int]) -> list[tuple[int, int, int, float]]:
-    """(notice, first word, end word, cover) of the spans formed by a text's runs (start, end, notices)."""
+def _chain(runs: list[tuple[int, int, set[int]]], words: np.ndarray, automaton: NoticeAutomaton,
+           labels: list[str]) -> list[tuple[int, int, int, float]]:
+    """(notice, first word, end word, cover) of the spans formed by the runs (start, end, notices) in a text's words.
+
+    Where spans of different labels overlap, the best-covered one stays, the longer one if equal.
+    """
     open_spans: dict[int, list[int]] = {}
     spans = []
     for start, end, owners in runs:
@@ -137,8 +174,17 @@ def _chain(runs: list[tuple[int, int, set[int]]], sizes: list[int]) -> list[tupl
                     spans.append((k, *span))
                 open_spans[k] = [start, end, end - start]
     spans += [(k, *span) for k, span in open_spans.items()]
-    return [(k, start, end, min(1.0, held / sizes[k])) for k, start, end, held in sorted(spans, key=lambda s: s[1])
-            if held >= MIN_COVER * sizes[k]]
+    enough = []
+    for k, start, end, held in spans:
+        size = len(automaton.coded[k])
+        # Repeated words count once; that is looked at only where there are enough words at all.
+        if held >= MIN_COVER * size and (held := automaton.held(k, words[start:end].tolist())) >= MIN_COVER * size:
+            enough.append((k, start, end, held / size, held))
+    best: list[tuple] = []
+    for span in sorted(enough, key=lambda s: (-s[3], -s[4])):
+        if all(labels[span[0]] == labels[k] or span[2] <= start or end <= span[1] for k, start, end, *_ in best):
+            best.append(span)
+    return [span[:4] for span in sorted(best, key=lambda s: s[1])]
 
 
 PLACE = pa.struct([("label", pa.string()), ("word", pa.int64())])
@@ -155,7 +201,7 @@ def scan_notices(documents: DataFrame, notices: tuple = NOTICES, phrases: tuple
     other than doc_id and text are not read.
     """
     automaton = NoticeAutomaton(notices, phrases)
-    sizes = [len(text.split()) for text, _ in notices]
+    names = [label for _, label in notices]
     shortest = min([MIN_RUN, *(len(text.split()) for text, _ in phrases)])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,15 +222,19 @@ def scan_notices(documents: DataFrame, notices: tuple = NOTICES, phrases: tuple
                     continue
                 k = int(text[a])
                 at = a - int(first[k])
-                before = (0, 0, 0)
-                for now in (*automaton.follow(codes[a:b].tolist()), (0, 0, 0)):
-                    if before[2] >= MIN_RUN and now[2] <= before[2] and automaton.owners[before[1]]:
-                        runs[k].append((at + before[0] - before[2], at + before[0], automaton.owners[before[1]]))
-                    places[k] += [{"label": label, "word": at + now[0] - size}
-                                  for size, label in automaton.phrases[now[1]] if size <= now[2]]
-                    before = now
+                for end, state, length in automaton.follow(codes[a:b].tolist()):
+                    if length >= MIN_RUN and (owners := automaton.owners[state]):
+                        last = runs[k][-1] if runs[k] else None
+                        if last and last[2] is owners and last[1] == at + end - 1:
+                            runs[k][-1] = (last[0], at + end, owners)
+                        else:
+                            runs[k].append((at + end - MIN_RUN, at + end, owners))
+                    if automaton.phrases[state]:
+                        places[k] += [{"label": label, "word": at + end - size}
+                                      for size, label in automaton.phrases[state] if size <= length]
             spans = [[{"label": notices[n][1], "first_word": s, "end_word": e, "cover": c}
-                      for n, s, e, c in _chain(found, sizes)] for found in runs]
+                      for n, s, e, c in _chain(found, codes[at:], automaton, names)]
+                     for found, at in zip(runs, first.tolist())]
             yield pa.record_batch([batch.column("doc_id"), pa.array(n_words, pa.int64()),
                                    pa.array(places, FOUND.field("phrases").type),
                                    pa.array(spans, FOUND.field("spans").type)], FOUND)

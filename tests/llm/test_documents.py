@@ -129,3 +129,20 @@ def test_license_phrases_and_notices(make_documents, odd_rows):
         assert {(p["word"], p["label"]) for p in got[i]["phrases"]} == places and len(got[i]["phrases"]) == len(places)
     assert [(s["label"], s["first_word"]) for s in got[201]["spans"]] == [("mit", 1)]
     assert not got[202]["spans"]
+
+
+def test_licenses_are_not_taken_for_their_neighbours(make_documents):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    whole = dict(license_scan.NOTICES[::-1])
+    body = lambda name: license_scan._whole_text(name).split()
+    texts = [
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 2.5 Generic License", "cc-by-nc-sa"),
+        (gnu.format("General"), "gpl"), (gnu.format("Lesser General"), "lgpl"), (gnu.format("Affero General"), "agpl"),
+        *((" ".join(body(name)[30:]), label) for name, label in license_scan.TEXTS.items()),
+        (" ".join(body("apache-2")[-90:]), "apache-2"),
+    ]
+    assert set(whole.values()) >= {label for _, label in texts}
+    got = {r["doc_id"]: r["spans"] for r in license_scan.scan_notices(make_documents([(i, t, None) for i, (t, _) in enumerate(texts)])).collect()}
+    assert [{s["label"] for s in got[i]} for i in range(len(texts))] == [{label} for _, label in texts]
