@@ -91,6 +91,8 @@ def telling_features(documents: np.ndarray, bad: np.ndarray, toxic: np.ndarray)
 
 
 def _chances(weights: np.ndarray, bias: float, feature: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
+    if bias == -np.inf:
+        return np.zeros(n)
     total = np.bincount(sentence, weights[feature], minlength=n) + bias
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
@@ -105,7 +107,7 @@ def fit_sentences(parts: LabelledSentences) -> tuple[np.ndarray, float]:
     n, k = len(toxic), len(parts.text)
     feature, sentence = parts.feature, parts.sentence
     weights, seen, bias, bias_seen = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-8), START, 1e-8
-    for _ in range(STEPS if k else 0):
+    for _ in range(STEPS):
         chance = _chances(weights, bias, feature, sentence, k)
         whole = np.maximum(_noisy_or(chance, parts.text, n), 1e-9)
         pull = np.where(toxic == 1, -(1 - whole) / whole, 1.0)[parts.text] * chance
@@ -121,8 +123,8 @@ def fit_sentences(parts: LabelledSentences) -> tuple[np.ndarray, float]:
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Fit on at most ``SAMPLE`` documents of each label, drawn by a hash of their id.
 
-    Rows with a null label or id are left out. Without any label every
-    document's score is low. One task fits the bounded sample.
+    Rows with a null label or id are left out. Without any
+    labelled words every document scores 0. One task fits the bounded sample.
     """
     drawn = [labels.filter(F.col("toxic") == label).select("doc_id", "toxic").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for label, n in SAMPLE.items()]
@@ -130,13 +132,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, f
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = LabelledSentences(batches)
-        if len(parts.toxic):
+        if len(parts.text):
             weights, bias = fit_sentences(parts)
             yield pa.record_batch({"weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
 
     sample = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
     fitted = sample.select("text", "toxic").repartition(1).mapInArrow(fit, "weights binary, bias double").first()
-    return (np.frombuffer(fitted["weights"], np.float32), fitted["bias"]) if fitted else (np.zeros(WEIGHTS, np.float32), START)
+    return (np.frombuffer(fitted["weights"], np.float32), fitted["bias"]) if fitted else (np.zeros(WEIGHTS, np.float32), -np.inf)
 
 
 def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float], offending: float = 0.5) -> DataFrame:

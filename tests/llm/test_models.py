@@ -28,8 +28,10 @@ def test_toxicity_finds_the_planted_sentence(spark, make_documents):
     hit = got[400]["offending"]
     assert len(hit) == 1 and "grumblefink" in rows[400][1][hit[0]["start"]:hit[0]["start"] + hit[0]["length"]]
     assert got[1000]["score"] == got[1001]["score"] == 0
-    blank = toxicity.fit_toxicity(documents, labels.limit(0))
-    assert toxicity.score_toxicity(documents, blank).filter("score >= 0.5").count() == 0
+    documents = make_documents([*rows, (1001, "", None), (1002, sentences(rng, 500), None)])
+    for nothing in (labels.limit(0), spark.createDataFrame([(1001, 1)], labels.schema)):
+        blank = toxicity.fit_toxicity(documents, nothing)
+        assert toxicity.score_toxicity(documents, blank).filter("score <> 0").count() == 0
 
 
 def test_language_models_prefer_the_target(spark, make_documents):
