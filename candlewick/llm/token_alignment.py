@@ -34,44 +34,37 @@ BETWEEN_WORDS = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def aligned(first: list[int], second: list[int]) -> tuple[list[tuple[int, int, int]], list[int], list[int], list[int], list[int]]:
+def uneven_links(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
     """Align two lists of token ends that close with the same offset.
 
-    Returns the one-to-one runs (first index, second index, length); the index
-    pairs of overlapping tokens in all other groups, as two lists; and the
-    tokens of each side that end within a group.
+    Returns the index pairs of overlapping tokens, in order, of all groups but
+    those of one token each; these pair up by themselves, in order.
     """
-    i = j = 0
-    runs, pairs_i, pairs_j, inner_i, inner_j = [], [], [], [], []
-    while i < len(first):
-        start, step = i, 1
-        while first[i:i + step] == second[j:j + step] and i < len(first):
-            i, j, step = i + step, j + step, 2 * step
-        while step := step // 2:
-            if i < len(first) and first[i:i + step] == second[j:j + step]:
-                i, j = i + step, j + step
-        over = max(0, i - len(first))  # the last probe may have reached past both ends
-        i, j = i - over, j - over
-        if i > start:
-            runs.append((start, j - i + start, i - start))
-        if i == len(first):
-            break
+    i, j, n, links_i, links_j = 0, 0, len(first), [], []
+    while i < n:
         a, b = first[i], second[j]
+        if a == b:
+            i, j, step = i + 1, j + 1, 2
+            while i < n and first[i:i + step] == second[j:j + step]:
+                i, j, step = i + step, j + step, 2 * step
+            while step > 1 and i < n:
+                step //= 2
+                if first[i:i + step] == second[j:j + step]:
+                    i, j = i + step, j + step
+            continue
         while a != b:
-            pairs_i.append(i)
-            pairs_j.append(j)
+            links_i.append(i)
+            links_j.append(j)
             if a < b:
-                inner_i.append(i)
                 i += 1
                 a = first[i]
             else:
-                inner_j.append(j)
                 j += 1
                 b = second[j]
-        pairs_i.append(i)
-        pairs_j.append(j)
+        links_i.append(i)
+        links_j.append(j)
         i, j = i + 1, j + 1
-    return runs, pairs_i, pairs_j, inner_i, inner_j
+    return links_i, links_j
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -94,39 +87,41 @@ class TokenizerPair:
         self.first = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.bytes = [self._table({i: token for token, i in ranks.items()}), self._table(
-            {i: bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)})]
-        self.sizes = [np.array([len(x) for x in table.to_pylist()]) for table in self.bytes]
+        pieces_bytes = [bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.bytes = pa.array(pieces_bytes, pa.large_binary())
+        self.sizes = [np.zeros(max(ranks.values()) + 1, np.int64), np.array(list(map(len, pieces_bytes)))]
+        self.sizes[0][list(ranks.values())] = list(map(len, ranks))
         self.codes = len(names)
         self.numbers = pa.array([f"{n}{mark}" for n in range(max(map(len, self.sizes))) for mark in ",|;"], pa.large_string())
 
-    @staticmethod
-    def _table(tokens: dict[int, bytes]) -> pa.Array:
-        return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
-
     def align(self, text: str) -> tuple[int, int, int, np.ndarray, bytes] | None:
-        """Tokens of both sides, groups, each link's pair code and the groups' text, or None if a side changes the text."""
-        ids = [np.array(x, np.int64) for x in (self.first.encode_ordinary(" " + text), self.second.encode(text))]
-        whole = b" " + text.encode()
-        for table, own in zip(self.bytes, ids):
-            if b"".join(table.take(pa.array(own)).to_pylist()) != whole:
-                return None
-        runs, i, j, inner_i, inner_j = aligned(*(np.cumsum(size[own]).tolist() for size, own in zip(self.sizes, ids)))
-        starts = np.array(runs, np.int64).reshape(-1, 3)
-        along = np.arange(starts[:, 2].sum()) - np.repeat(np.cumsum(starts[:, 2]) - starts[:, 2], starts[:, 2])
-        i = np.concatenate((np.repeat(starts[:, 0], starts[:, 2]) + along, np.array(i, np.int64)))
-        j = np.concatenate((np.repeat(starts[:, 1], starts[:, 2]) + along, np.array(j, np.int64)))
-        closes = [np.ones(len(own), bool) for own in ids]
-        closes[0][inner_i] = closes[1][inner_j] = False
-        return len(ids[0]), len(ids[1]), int(closes[0].sum()), ids[0][i] * self.codes + ids[1][j], self._written(ids, closes)
+        """Tokens of both sides, groups, each link's pair code and the groups' text, or None if the second side changes the text."""
+        ids = [np.array(x, np.int32) for x in (self.first.encode_ordinary(" " + text), self.second.encode(text))]
+        if self.bytes.take(pa.array(ids[1])).buffers()[2] != b" " + text.encode():  # byte-level tokens always join to the text
+            return None
+        links = [np.array(x, np.int64) for x in uneven_links(*(np.cumsum(size[own]).tolist() for size, own in zip(self.sizes, ids)))]
+        alone, closes, codes = [], [], []
+        for own, link, other in zip(ids, links, links[::-1]):
+            alone.append(np.ones(len(own), bool))
+            alone[-1][link] = False
+            closes.append(np.ones(len(own), bool))
+            closes[-1][link[:-1][other[1:] == other[:-1]]] = False  # the other side's token goes on
+        for k in range(2):
+            codes.append(np.concatenate((ids[k][alone[k]], ids[k][links[k]])))
+        return len(ids[0]), len(ids[1]), int(closes[0].sum()), codes[0].astype(np.int64) * self.codes + codes[1], self._written(ids, closes)
 
     def _written(self, ids: list[np.ndarray], closes: list[np.ndarray]) -> bytes:
         """The groups as ``a1,a2|b1;a3|b2,b3``: both sides' ids, commas within a side, semicolons between groups."""
-        stops = [np.concatenate(([0], np.flatnonzero(closing) + 1)) for closing in closes]
-        group = [np.cumsum(closing) - closing for closing in closes]
-        out = np.empty(len(ids[0]) + len(ids[1]), np.int64)
-        out[np.arange(len(ids[0])) + stops[1][group[0]]] = ids[0] * 3 + closes[0]
-        out[np.arange(len(ids[1])) + stops[0][group[1] + 1]] = ids[1] * 3 + 2 * closes[1]
+        marks, places = [], []
+        for k, (own, closing) in enumerate(zip(ids, closes)):
+            other = np.flatnonzero(closes[1 - k]) + 1
+            if k == 0:  # behind the other side's tokens of all earlier groups
+                other = np.concatenate(([0], other[:-1]))
+            places.append(np.arange(len(own)) + other[np.cumsum(closing) - closing])
+            marks.append(own * 3 + closing * np.int32(k + 1))
+        out = np.empty(len(ids[0]) + len(ids[1]), np.int32)
+        for place, mark in zip(places, marks):
+            out[place] = mark
         return memoryview(self.numbers.take(pa.array(out)).buffers()[2])[:-1].tobytes()
 
 
@@ -180,7 +175,9 @@ def _blocks(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
 
     def packed(block: int, rows: list[tuple]) -> pa.RecordBatch:
         ids, n_a, n_b, n_groups, codes, written = zip(*rows)
-        distinct, place, counts = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+        linked = pa.array(np.concatenate(codes)).dictionary_encode()
+        distinct, place = linked.dictionary, linked.indices.to_numpy()
+        counts = np.bincount(place, minlength=len(distinct))
         place = place.astype("<u2" if len(distinct) <= 1 << 16 else "<u4")
         longs = [ids, n_a, n_b, n_groups, [len(x) for x in codes]]
         return pa.record_batch([pa.array([block]), *(pa.array([x], pa.list_(pa.int64())) for x in longs), pa.array([written], pa.list_(pa.string())),

@@ -19,15 +19,12 @@ def test_runs_and_groups_cover_all_common_ends():
         ends = [sorted({n} | {k for k in range(1, n) if rng.random() < share}) for share in (rng.random(), rng.random())]
         if rng.random() < 0.5:  # long stretches that agree
             ends[1] = sorted({n} | (set(ends[0]) ^ {rng.randrange(1, n + 1)}))
-        runs, i, j, inner_i, inner_j = token_alignment.aligned(*ends)
-        links = [(a + k, b + k) for a, b, size in runs for k in range(size)] + list(zip(i, j))
+        links = list(zip(*token_alignment.uneven_links(*ends)))
         starts = [[0, *own] for own in ends]
         overlap = [(a, b) for a in range(len(ends[0])) for b in range(len(ends[1]))
                    if max(starts[0][a], starts[1][b]) < min(ends[0][a], ends[1][b])]
-        assert sorted(links) == overlap
-        common = set(ends[0]) & set(ends[1])
-        assert [k for k, e in enumerate(ends[0]) if e not in common] == inner_i
-        assert [k for k, e in enumerate(ends[1]) if e not in common] == inner_j
+        single = [[k for k in range(len(ends[side])) if k not in {link[side] for link in links}] for side in (0, 1)]
+        assert links == sorted(links) and sorted([*zip(*single, strict=True), *links]) == overlap
 
 
 def plain_alignment(texts):
