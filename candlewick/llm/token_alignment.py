@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,18 +41,21 @@ def uneven_links(first: list[int], second: list[int]) -> tuple[list[int], list[i
     Returns the index pairs of overlapping tokens, in order, of all groups but
     those of one token each; these pair up by themselves, in order.
     """
-    i, j, n, links_i, links_j = 0, 0, len(first), [], []
+    i, j, n, links_i, links_j, run = 0, 0, len(first), [], [], 0
     while i < n:
         a, b = first[i], second[j]
         if a == b:
-            i, j, step = i + 1, j + 1, 2
-            while i < n and first[i:i + step] == second[j:j + step]:
-                i, j, step = i + step, j + step, 2 * step
-            while step > 1 and i < n:
-                step //= 2
-                if first[i:i + step] == second[j:j + step]:
-                    i, j = i + step, j + step
+            i, j, run = i + 1, j + 1, run + 1
+            if run == 4:  # the start of a longer run, perhaps
+                run, step = 0, 4
+                while i < n and first[i:i + step] == second[j:j + step]:
+                    i, j, step = i + step, j + step, 2 * step
+                while step > 4 and i < n:
+                    step //= 2
+                    if first[i:i + step] == second[j:j + step]:
+                        i, j = i + step, j + step
             continue
+        run = 0
         while a != b:
             links_i.append(i)
             links_j.append(j)
@@ -88,41 +92,64 @@ class TokenizerPair:
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         pieces_bytes = [bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-        self.bytes = pa.array(pieces_bytes, pa.large_binary())
+        self.bytes = pa.array(pieces_bytes, pa.binary())
         self.sizes = [np.zeros(max(ranks.values()) + 1, np.int64), np.array(list(map(len, pieces_bytes)))]
         self.sizes[0][list(ranks.values())] = list(map(len, ranks))
         self.codes = len(names)
-        self.numbers = pa.array([f"{n}{mark}" for n in range(max(map(len, self.sizes))) for mark in ",|;"], pa.large_string())
+        self.numbers = pa.array([f"{n}{mark}" for n in range(max(map(len, self.sizes))) for mark in ",|;"])
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, int, np.ndarray, memoryview] | None]:
+        """For each text the tokens of both sides, groups, each link's pair code and the groups in writing.
+
+        None where the second side changes the text. The texts are aligned in
+        one row: both sides end with each of them, so no group crosses texts.
+        """
+        if not texts:
+            return []
+        both = [self.first.encode_ordinary(" " + text) for text in texts], self.second.encode(texts, num_threads=1)
+        bounds = [np.cumsum([0, *map(len, side)]) for side in both]
+        ids = [np.fromiter(chain.from_iterable(side), np.int32, bound[-1]) for side, bound in zip(both, bounds)]
+        given = [b" " + text.encode() for text in texts]
+        back = self.bytes.take(pa.array(ids[1])).buffers()[2]  # byte-level tokens always join to the text
+        if back != b"".join(given):
+            cuts = np.concatenate(([0], np.cumsum(self.sizes[1][ids[1]])))[bounds[1]].tolist()
+            kept = [back[x:y].to_pybytes() == text for x, y, text in zip(cuts, cuts[1:], given)]
+            found = iter(self.align([text for text, same in zip(texts, kept) if same]))
+            return [next(found) if same else None for same in kept]
 
-    def align(self, text: str) -> tuple[int, int, int, np.ndarray, bytes] | None:
-        """Tokens of both sides, groups, each link's pair code and the groups' text, or None if the second side changes the text."""
-        ids = [np.array(x, np.int32) for x in (self.first.encode_ordinary(" " + text), self.second.encode(text))]
-        if self.bytes.take(pa.array(ids[1])).buffers()[2] != b" " + text.encode():  # byte-level tokens always join to the text
-            return None
         links = [np.array(x, np.int64) for x in uneven_links(*(np.cumsum(size[own]).tolist() for size, own in zip(self.sizes, ids)))]
-        alone, closes, codes = [], [], []
+        n = np.bincount(links[0], minlength=len(ids[0]))  # links of each token of the first side
+        alone = [n == 0, np.ones(len(ids[1]), bool)]
+        n[alone[0]], alone[1][links[1]] = 1, False
+        even = np.repeat(alone[0], n)
+        partner = np.empty(len(even), np.int32)
+        partner[even], partner[~even] = ids[1][alone[1]], ids[1][links[1]]
+        codes = np.repeat(ids[0], n).astype(np.int64) * self.codes + partner
+
+        closes = []
         for own, link, other in zip(ids, links, links[::-1]):
-            alone.append(np.ones(len(own), bool))
-            alone[-1][link] = False
             closes.append(np.ones(len(own), bool))
             closes[-1][link[:-1][other[1:] == other[:-1]]] = False  # the other side's token goes on
-        for k in range(2):
-            codes.append(np.concatenate((ids[k][alone[k]], ids[k][links[k]])))
-        return len(ids[0]), len(ids[1]), int(closes[0].sum()), codes[0].astype(np.int64) * self.codes + codes[1], self._written(ids, closes)
-
-    def _written(self, ids: list[np.ndarray], closes: list[np.ndarray]) -> bytes:
-        """The groups as ``a1,a2|b1;a3|b2,b3``: both sides' ids, commas within a side, semicolons between groups."""
-        marks, places = [], []
-        for k, (own, closing) in enumerate(zip(ids, closes)):
-            other = np.flatnonzero(closes[1 - k]) + 1
-            if k == 0:  # behind the other side's tokens of all earlier groups
-                other = np.concatenate(([0], other[:-1]))
-            places.append(np.arange(len(own)) + other[np.cumsum(closing) - closing])
-            marks.append(own * 3 + closing * np.int32(k + 1))
-        out = np.empty(len(ids[0]) + len(ids[1]), np.int32)
-        for place, mark in zip(places, marks):
-            out[place] = mark
-        return memoryview(self.numbers.take(pa.array(out)).buffers()[2])[:-1].tobytes()
+        written = self._written(ids, closes)
+        starts = np.frombuffer(written.buffers()[1], np.int32)[bounds[0] + bounds[1]].tolist()
+        group, link = (np.concatenate(([0], np.cumsum(x)))[bounds[0]].tolist() for x in (closes[0], n))
+        sizes, text = [np.diff(bound).tolist() for bound in bounds], memoryview(written.buffers()[2])
+        return [(sizes[0][k], sizes[1][k], group[k + 1] - group[k], codes[link[k]:link[k + 1]], text[starts[k]:starts[k + 1] - 1])
+                for k in range(len(texts))]
+
+    def _written(self, ids: list[np.ndarray], closes: list[np.ndarray]) -> pa.Array:
+        """The groups as ``a1,a2|b1;a3|b2,b3;``, one value for each id and the mark behind it."""
+        ends = [np.flatnonzero(closing) for closing in closes]
+        sizes = np.empty((len(ends[0]), 2), np.int64)  # tokens of each group on each side
+        for side, end in enumerate(ends):
+            sizes[:, side] = end
+            sizes[1:, side] -= end[:-1]
+        sizes[0] += 1
+        first = np.repeat(np.tile((True, False), len(sizes)), sizes.ravel())
+        out = np.empty(len(first), np.int32)
+        out[first] = ids[0] * 3 + closes[0]
+        out[~first] = ids[1] * 3 + closes[1] * np.int32(2)
+        return self.numbers.take(pa.array(out))
 
 
 @lru_cache(maxsize=1)
@@ -142,17 +169,33 @@ def _text_pieces(text: str) -> Iterator[str]:
         start = cut.end()
 
 
-def _align_text(pair: TokenizerPair, text: str) -> tuple[int, int, int, np.ndarray, str]:
-    """What :meth:`TokenizerPair.align` finds for a whole text, with the groups' hash."""
-    counts, codes, written = np.zeros(3, np.int64), [np.zeros(0, np.int64)], hashlib.sha256()
-    for piece in _text_pieces(text) if text else ():
-        found = pair.align(piece)
-        if found is None:
-            return 0, 0, 0, codes[0], ""
-        written.update(b";" * (len(codes) > 1) + found[4])
-        counts += found[:3]
-        codes.append(found[3])
-    return *counts.tolist(), np.concatenate(codes), written.hexdigest() if text else ""
+def align_texts(pair: TokenizerPair, texts: list[str | None]) -> list[tuple[int, int, int, np.ndarray, str]]:
+    """What :meth:`TokenizerPair.align` finds for whole texts of any length, with a hash of the groups."""
+    counts, codes = np.zeros((len(texts), 3), np.int64), [[np.zeros(0, np.int64)] for _ in texts]
+    written, changed = [hashlib.sha256() for _ in texts], set()
+
+    def add(pieces: list[tuple[int, str]]) -> None:
+        for (row, _), found in zip(pieces, pair.align([piece for _, piece in pieces])):
+            if found is None:
+                changed.add(row)
+                continue
+            if len(codes[row]) > 1:
+                written[row].update(b";")
+            written[row].update(found[4])
+            counts[row] += found[:3]
+            codes[row].append(found[3])
+
+    waiting, size = [], 0
+    for row, text in enumerate(texts):
+        for piece in _text_pieces(text) if text else ():
+            waiting.append((row, piece))
+            size += len(piece)
+            if size >= PIECE_CHARS:
+                add(waiting)
+                waiting, size = [], 0
+    add(waiting)
+    return [(0, 0, 0, own[0], "") if row in changed or not text else (*n, np.concatenate(own), groups.hexdigest())
+            for row, (text, n, own, groups) in enumerate(zip(texts, counts.tolist(), codes, written))]
 
 
 DOCUMENTS = "doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>"
@@ -164,8 +207,8 @@ def _blocks(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, block, rows, links = tokenizer_pair(byte_level, pieces), TaskContext.get().partitionId() << 32, [], 0
         for batch in slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                rows.append((doc_id, *_align_text(pair, text or "")))
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), align_texts(pair, batch.column("text").to_pylist())):
+                rows.append((doc_id, *found))
                 links += len(rows[-1][4])
                 if links >= BLOCK_LINKS:
                     yield packed(block, rows)
