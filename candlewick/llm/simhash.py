@@ -130,13 +130,10 @@ def _shards(distinct: DataFrame, radius: int, limit: int) -> DataFrame:
     may still differ in is cut into groups of bits again, and two members
     within the radius agree on one of these, too.
     """
-    spark, masks = distinct.sparkSession, [0]
-    rest, found = distinct.withColumn("mask", F.lit(0).cast("long")), []
-    signed = lambda mask: mask - (1 << BITS) if mask >> (BITS - 1) else mask
+    signed = lambda masks: [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
+    finer, found = {0: _split(0, radius + 1)}, []
+    dealt = distinct.select("bits", F.explode(F.array(*map(F.lit, signed(finer[0])))).alias("mask"))
     while True:
-        finer = {mask: _split(mask, radius + 1) for mask in masks}
-        table = spark.createDataFrame([(signed(m), [signed(x) for x in to]) for m, to in finer.items()], "mask long, finer array<long>")
-        dealt = rest.join(F.broadcast(table), "mask").select("bits", F.explode("finer").alias("mask"))  # one row per mask
         dealt = dealt.withColumn("shard", F.xxhash64("mask", F.col("bits").bitwiseAND(F.col("mask"))))
         masks = sorted({mask for to in finer.values() for mask in to})
         if BITS - min(mask.bit_count() for mask in masks) <= FREE_BITS:
@@ -148,6 +145,9 @@ def _shards(distinct: DataFrame, radius: int, limit: int) -> DataFrame:
             break
         found.append(dealt.join(large, "shard", "left_anti"))
         rest = materialize(dealt.join(large, "shard", "left_semi").select("bits", "mask"), "split-shards")
+        finer = {mask: _split(mask, radius + 1) for mask in masks}
+        table = distinct.sparkSession.createDataFrame(list(zip(signed(finer), map(signed, finer.values()))), "mask long, finer array<long>")
+        dealt = rest.join(F.broadcast(table), "mask").select("bits", F.explode("finer").alias("mask"))  # at most 4^5 masks
     shards = found[0].select("shard", "bits")
     for more in found[1:]:
         shards = shards.union(more.select("shard", "bits"))
