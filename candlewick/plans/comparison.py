@@ -18,14 +18,12 @@ from candlewick.plans.models import all_windows
 from candlewick.plans.samples import SampleBuilder
 from candlewick.session import fresh_dir, materialize, read_table
 
-#: The plain log loss, for models that no run's settings describe.
-LOG_LOSS = {"loss_kind": "bce", "focal_alpha": 0.5, "focal_gamma": 0.0, "smoothing": 0.0, "pos_weight": 1.0}
+#: The plain log loss with small weights, for models that no run's settings describe.
+LOG_LOSS = {"loss_kind": "bce", "focal_alpha": 0.5, "focal_gamma": 0.0, "smoothing": 0.0, "pos_weight": 1.0, "ridge": 0.1}
 
 
-def log_loss_settings(pos_weight: Column | None = None) -> Column:
-    """Settings of the plain log loss, with a weight for positives if given."""
-    fields = {name: F.lit(value) for name, value in LOG_LOSS.items()}
-    return F.struct(*[value.alias(name) for name, value in (fields | ({} if pos_weight is None else {"pos_weight": pos_weight})).items()])
+def log_loss_settings() -> Column:
+    return F.struct(*[F.lit(value).alias(name) for name, value in LOG_LOSS.items()])
 
 
 def study_blocks(windows: DataFrame) -> DataFrame:

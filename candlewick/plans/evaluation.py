@@ -206,9 +206,11 @@ def evaluation_table(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation_from(predictions(spark, folder), runs(spark, folder))
 
 
-def evaluation_from(preds: DataFrame, run_table: DataFrame) -> DataFrame:
-    """The evaluation report from prepared predictions and run settings."""
-    run_table, cal, val = _sweep_inputs_from(preds, run_table)
+def evaluation_from(preds: DataFrame, run_table: DataFrame, cal: DataFrame | None = None) -> DataFrame:
+    """The evaluation report from prepared predictions and run settings; ``cal``
+    are the same predictions as :func:`calibrated` gives them, if at hand."""
+    cal = calibrated(preds, run_table) if cal is None else cal
+    val = cal.filter(F.col("split") == "val")
     sweep = thresholds.threshold_sweep(val, run_table, prob="prob_cal")
     chosen = thresholds.select_threshold(sweep, val).select("run_id", "thr")
     test = (cal.filter((F.col("split") == "test") & F.col("y").isNotNull())
