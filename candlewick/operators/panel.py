@@ -11,6 +11,8 @@ frame. The panel stays long (one row per study, time and member); the wide
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,3 +218,8 @@ def feature_names(studies: DataFrame, features: DataFrame) -> DataFrame:
     return names.select("study_id", (F.row_number().over(w) - 1).cast("int").alias("idx"),
                         "feature")
 
+
+def without_features(names: DataFrame, dropped: Sequence[str]) -> DataFrame:
+    """The feature list without the named features, numbered anew."""
+    w = Window.partitionBy("study_id").orderBy("idx")
+    return names.filter(~F.col("feature").isin(list(dropped))).withColumn("idx", F.row_number().over(w) - 1)

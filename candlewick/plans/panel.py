@@ -37,11 +37,11 @@ def one_bar_returns(bars: DataFrame) -> DataFrame:
 class StudyPanel:
     """Lazily built, materialised pieces of every study's panel.
 
-    ``ready`` holds pieces that an earlier job has stored, by attribute name;
-    they are used instead of being built again.
+    ``ready`` holds pieces that an earlier job has stored, or settings, by
+    attribute name; such pieces are used instead of being built again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **ready: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, **ready):
         self.spark = spark
         self.folder = folder
         for name, piece in ready.items():
@@ -93,14 +93,20 @@ class StudyPanel:
     def labels(self) -> DataFrame:
         return materialize(panel.direction_label(self.forward, self.studies), "labels")
 
-    def labelled(self) -> DataFrame:
-        """The labelled panel: one row per kept (study, ts) with the feature map."""
-        entries = panel.feature_entries(self.studies, self.features, self.correlations,
-                                        self.regimes)
-        maps = entries.groupBy("study_id", "ts").agg(
+    def feature_maps(self, at: DataFrame | None = None) -> DataFrame:
+        """``(study_id, ts, features)`` of every panel row, or of the rows (study_id, ts) in ``at``."""
+        pieces = [self.features, self.correlations, self.regimes]
+        if at is not None:
+            pieces = [pieces[0].join(at.select("ts").distinct(), "ts", "left_semi"),
+                      *(piece.join(at, ["study_id", "ts"], "left_semi") for piece in pieces[1:])]
+        entries = panel.feature_entries(self.studies, *pieces)
+        return entries.groupBy("study_id", "ts").agg(
             F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value"))))
             .alias("features"))
-        return self.labels.join(maps, ["study_id", "ts"], "left").select(
+
+    def labelled(self) -> DataFrame:
+        """The labelled panel: one row per kept (study, ts) with the feature map."""
+        return self.labels.join(self.feature_maps(), ["study_id", "ts"], "left").select(
             "study_id", "ts", F.coalesce("features", F.create_map().cast(
                 "map<string,double>")).alias("features"),
             *panel.TARGET_COLUMNS)

@@ -10,13 +10,14 @@ training rows and cut windows inside each split.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators import panel, series
 from candlewick.operators import samples as S
-from candlewick.operators import series
 from candlewick.plans.panel import StudyPanel
 from candlewick.session import fresh_dir, materialize, read_partitioned
 
@@ -30,9 +31,13 @@ class SampleBuilder(StudyPanel):
     def panel_rows(self) -> DataFrame:
         return materialize(self.labelled(), "labelled-panel")
 
+    #: Features that scaler and windows leave out, by name.
+    drop_features: Sequence[str] = ()
+
     @cached_property
     def names(self) -> DataFrame:
-        return materialize(self.feature_list(), "feature-list")
+        names = self.feature_list()
+        return materialize(panel.without_features(names, self.drop_features) if self.drop_features else names, "feature-list")
 
     @cached_property
     def axis_rows(self) -> DataFrame:
@@ -250,8 +255,9 @@ def write_samples(b: SampleBuilder, out_dir: str) -> dict:
     return {**paths, "failed_studies": failed}
 
 
-def training_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the sample job into a fresh shared folder and return the windows."""
-    result = write_samples(SampleBuilder(spark, folder), fresh_dir(spark, "samples"))
+def training_samples(spark: SparkSession, folder: str, drop_features: Sequence[str] = ()) -> DataFrame:
+    """Run the sample job into a fresh shared folder and return the windows,
+    which leave out the features named in ``drop_features``."""
+    result = write_samples(SampleBuilder(spark, folder, drop_features=drop_features), fresh_dir(spark, "samples"))
     return read_partitioned(spark, result["windows"], study_id="bigint", split="string").select(
         "study_id", "ts", "split", "x", "y", "ret")
