@@ -1,6 +1,7 @@
 """Stored bar tables: symbols keep their type, merges report counts, replayed batches lose nothing."""
 
 import datetime as dt
+import shutil
 import tempfile
 
 import pytest
@@ -66,6 +67,44 @@ def test_a_batch_stopped_after_its_bars_still_gets_its_features(spark, exports):
     assert feature_stream.feature_table(spark, out).count() == 3
 
 
+def test_a_feature_table_that_lost_rows_in_a_stop_is_mended(spark, exports):
+    assets, files, lines = exports
+    out = tempfile.mkdtemp(prefix="stream-")
+    for number, path in enumerate(("Num/a.csv", "Num/b_rev.csv")):
+        batch = lines.filter(F.col("path") == path).select("path", "line_no", "text")
+        changes = ingest_stream.upsert_lines(spark, batch, assets, files, out, number)
+        feature_stream.update_features(spark, out, changes, number)
+    whole = sorted(feature_stream.feature_table(spark, out).collect())
+    shutil.rmtree(f"{out}/features/asset=000001")  # stopped between removing the old partition and moving in the new one
+    feature_stream.update_features(spark, out, changes, number)
+    assert len(whole) == 3 and sorted(feature_stream.feature_table(spark, out).collect()) == whole
+
+
+def test_arrival_audit_does_not_depend_on_batches(spark):
+    # Made-up files in order of arrival: a later one that sorts before the first, repeats, a revision and a file without bars.
+    arrivals = {"Num/b.csv": [1, 2, 2, 3], "Num/a.csv": [2, 3, 4], "Num/c.csv": [3, 4, 5, 5], "Num/notes.txt": [1]}
+    lines = spark.createDataFrame([(path, n, text) for path, days in arrivals.items()
+                                   for n, text in enumerate([HEADER, *(_line(d, d) for d in days)], 1)], "path string, line_no int, text string")
+    files = spark.createDataFrame([(path, "Num", dt.datetime(2024, 2, 1 + k)) for k, path in enumerate(arrivals)],
+                                  "path string, folder string, modified_at timestamp")
+    assets = spark.createDataFrame([("N", "Num")], "asset string, folder string")
+    seen, best = {}, {}
+    for path, days in arrivals.items():
+        if path.endswith(".csv"):
+            for n, day in enumerate(days):
+                best[day] = max(best.get(day, ("", 0)), (path, n))
+            seen[path] = sum(best[day] != (path, n) for n, day in enumerate(days))
+    for batches in ([[p] for p in arrivals], [list(arrivals)]):
+        out = tempfile.mkdtemp(prefix="stream-")
+        for number, paths in enumerate(batches):
+            for _ in range(2):  # every batch is replayed once
+                ingest_stream.upsert_lines(spark, lines.filter(F.col("path").isin(paths)), assets, files, out, number)
+        got = {r["path"]: r["superseded"] for r in ingest_stream.arrival_audit(spark, out).collect()}
+        assert got == {**seen, "Num/notes.txt": 0}
+        current, whole = ingest_stream.current_audit(spark, out), bar_lines.audit(assets, files, lines)
+        assert sorted(current.select(whole.columns).collect()) == sorted(whole.collect())
+
+
 def test_approximate_auc_of_tiny_probabilities(spark):
     made = spark.range(4000).select(F.lit(1).alias("g"), (F.rand(1) < 0.3).cast("int").alias("y"), F.randn(2).alias("e"))
     made = made.withColumn("prob", 1 / (1 + F.exp(14 - F.col("e") - 0.8 * F.col("y"))))
