@@ -97,14 +97,15 @@ def sharpe_sweep(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cos
                  prob: str = "prob", ret: str = "ret",
                  block_rows: int = series.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Mean, population deviation and Sharpe of the long-short profit for
-    every candidate, rows in ``order`` (NULL returns left out)."""
+    every candidate, rows in ``order`` (NULL returns left out). A group without
+    any return gets NULLs."""
     keys = list(keys)
     valid = rows.filter(F.col(ret).isNotNull() & F.col(prob).isNotNull()).withColumn(
         "_j", last_candidate_at_or_below(F.col(prob)))
     summed = profit_steps(valid, keys, order, F.lit(GRID_SIZE), cost, ret, block_rows)
     counts = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    full = _grid(counts.select(*keys)).join(summed, keys + ["i"], "left")
-    sums = _prefix(full, keys, ["s1", "s2"]).join(counts, keys)
+    full = _grid(rows.select(*keys).distinct()).join(summed, keys + ["i"], "left")
+    sums = _prefix(full, keys, ["s1", "s2"]).join(counts, keys, "left")
     return sums.select(*keys, "i", "n", *profit_rates())
 
 

@@ -142,6 +142,11 @@ class SampleBuilder(StudyPanel):
     def indexed(self) -> DataFrame:
         return materialize(self.cut_indexed(), "indexed-windows")
 
+    def short_splits(self) -> DataFrame:
+        """``(study_id, split, rows)`` of the chronological splits that are too short for a window."""
+        rows = self.time_rows.groupBy("study_id", "split").agg(F.count(F.lit(1)).alias("rows"))
+        return rows.join(self.time_studies.select("study_id", "window"), "study_id").filter("rows < window").drop("window")
+
     def class_weights(self) -> DataFrame:
         train = self.sliding.filter(F.col("split") == "train")
         studies = self.time_studies.select("study_id")
@@ -217,7 +222,11 @@ def scale_and_impute(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Stride-one windows inside each chronological split."""
-    return SampleBuilder(spark, folder).sliding
+    b = SampleBuilder(spark, folder)
+    short = b.short_splits().orderBy("study_id", "split").collect()
+    if short:
+        log.warning("splits with fewer rows than a window: %s", [tuple(r) for r in short])
+    return b.sliding
 
 
 def indexed_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +245,9 @@ def write_samples(b: SampleBuilder, out_dir: str) -> dict:
     """Write windows (partitioned by study and split), scaler statistics and
     class statistics; studies with an empty split or no window are reported
     and left out."""
-    windows = (b.cut_indexed().select("study_id", "ts", "split", "x", "y", "ret")
+    partial = materialize(b.random_ends.groupBy("study_id").agg(F.countDistinct("split").alias("_k"))
+                          .filter(F.col("_k") < len(S.SPLITS)).select("study_id"), "studies-with-an-empty-split")
+    windows = (b.cut_indexed().select("study_id", "ts", "split", "x", "y", "ret").join(partial, "study_id", "left_anti")
                .unionByName(b.cut_sliding().select("study_id", "ts", "split", "x", "y", "ret")))
     paths = {k: f"{out_dir}/{k}" for k in ("windows", "scaler", "class_stats")}
     (windows.sortWithinPartitions("study_id", "split", "ts")

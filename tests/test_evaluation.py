@@ -116,3 +116,10 @@ def test_isotonic_fit_and_apply(spark):
     mapped = calibration.apply_isotonic(q, knots, ["run_id"], row_key="pred_id", block_rows=2)
     vals = [r["prob_cal"] for r in mapped.orderBy("pred_id").collect()]
     assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(vals, [0, 1 / 6, 1 / 3, 2 / 3, 1]))
+
+
+def test_a_run_without_returns_still_has_all_candidates(spark):
+    rows = spark.createDataFrame([(1, k, k % 2, None, 0.3 + k / 10) for k in range(4)], "run_id long, pred_id long, y int, ret double, prob_cal double")
+    runs = spark.createDataFrame([(1, "Sharpe", 0.0)], "run_id long, threshold_metric string, cost double")
+    got = thresholds.threshold_sweep(rows.withColumn("ts", F.timestamp_micros("pred_id")), runs).collect()
+    assert sorted(r["i"] for r in got) == list(range(91)) and {r["score"] for r in got} == {None}

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.plans import ingest, panel, samples, study
+from candlewick.session import fresh_dir
 
 HEADER = ("timeOpen;timeClose;timeHigh;timeLow;name;open;high;low;close;volume;marketCap;"
           "circulatingSupply;timestamp")
@@ -122,3 +123,13 @@ def test_later_stages_need_no_raw_lines(spark, folder, tmp_path):
         window = rows[2, end["ts"], end["split"]]
         assert window["x"] == [scaled[p] for p in range(end["pos"] - WINDOW + 1, end["pos"] + 1)]
         assert window["y"] == end["y_up"] and window["ret"] == end["logret_next"]
+
+
+def test_short_and_empty_splits_are_told(spark, folder):
+    base = samples.SampleBuilder(spark, folder)
+    ready = {name: getattr(base, name) for name in ("panel_rows", "names", "axis_rows")}
+    short = base.studies.withColumn("val_start", F.lit("2020-06-26").cast("date")).withColumn("val_ratio", F.when(F.col("study_id") == 2, 0.0).otherwise(0.1))
+    b = samples.SampleBuilder(spark, folder, studies=short, **ready)
+    assert [(r["study_id"], r["split"]) for r in b.short_splits().collect()] == [(1, "val")]
+    written = samples.write_samples(b, fresh_dir(spark, "samples"))
+    assert written["failed_studies"] == [2]
