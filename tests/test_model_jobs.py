@@ -4,6 +4,7 @@ The target TT moves the way that AA moved one bar before; AA_B is noise.
 """
 
 import datetime as dt
+import json
 import math
 import random
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.indicators import FEATURE_COLUMNS
 from candlewick.operators.panel import without_features
-from candlewick.plans import backtest, comparison, forecast, models
+from candlewick.plans import backtest, comparison, forecast, models, saved_models
 from candlewick.plans.samples import SampleBuilder
 from candlewick.session import fresh_dir
 
@@ -116,3 +117,19 @@ def test_the_newest_bar_is_forecast_once(spark, builder):
     assert row["y_pred"] == int(rising) == int(row["prob"] >= 0.5)
     none = forecast.forecasts(builder, candidates.filter("false")).first()
     assert none["prob"] is None and none["y_pred"] is None
+
+
+def test_windows_are_scored_with_a_model_from_a_file(spark, builder, tmp_path):
+    newest_value = lambda position: lambda x: x[:, -1, int(position)]  # a made-up model
+    # The file reads two features and one that the panel does not have.
+    content = json.dumps({"features": ["AA_ret1", "missing", "TT_close"], "center": [0.01, 0.0, None], "scale": [0.5, 1.0, 1.0], "network": "0"})
+    (tmp_path / "study_id=4").mkdir()
+    (tmp_path / "study_id=4" / "model.json").write_text(content)
+    path = saved_models.write_scores(builder, str(tmp_path), newest_value, fresh_dir(spark, "scores"))
+    got = {r["ts"]: r for r in spark.read.parquet(path).collect()}
+    ends = builder.ends.collect()
+    assert len(got) == len(ends) > 190
+    for end in ends:
+        row, value = got[end["ts"]], end["features"].get("AA_ret1")
+        assert row["logit"] == (0 if value is None else (value - 0.01) / 0.5)
+        assert (row["y"], row["ret"]) == (end["y_up"], end["logret_next"])
