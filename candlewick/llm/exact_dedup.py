@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import string
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +27,19 @@ class DigestIndex:
     """Digests of all texts taken in so far, with the id of the row that stays.
 
     ``location`` is a folder every executor reaches; an index found there is
-    continued. ``buckets`` is fixed when the index is first written and
-    defaults to the session's number of shuffle partitions.
+    continued. ``buckets`` is fixed when the index is first written, defaults
+    to the session's number of shuffle partitions, and is kept with the index,
+    because a session that counts on another number would miss stored digests.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        stored = f"{location}/_buckets"  # hidden from readers of the table
+        try:
+            self.buckets = spark.read.schema("buckets int").json(stored).first()["buckets"]
+        except AnalysisException:  # a new index
+            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            spark.createDataFrame([(self.buckets,)], "buckets int").write.json(stored)
         self.table = "text_digests_" + hashlib.sha256(location.encode()).hexdigest()[:16]
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'")

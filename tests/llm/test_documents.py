@@ -34,6 +34,16 @@ def test_exact_dedup_keeps_the_largest_id_and_remembers_batches(spark, make_docu
     assert index.add(make_documents([])).count() == 0
 
 
+def test_an_index_keeps_its_number_of_buckets(spark, make_documents):
+    location = fresh_dir(spark, "index")
+    texts = [(i, f"text {i}", None) for i in range(100)]
+    first = exact_dedup.DigestIndex(spark, location, buckets=5)
+    assert first.add(make_documents(texts)).filter("kept").count() == 100
+    spark.sql(f"DROP TABLE {first.table}")  # another session has a catalogue of its own
+    later = exact_dedup.DigestIndex(spark, location, buckets=3)
+    assert later.buckets == 5 and later.add(make_documents([(i + 500, t, s) for i, t, s in texts])).filter("kept").count() == 0
+
+
 def test_mix_reaches_targets_within_half_a_document(make_documents, odd_rows):
     rows = [(i, "w " * (5 + i % 7), "abc"[i % 3] if i % 10 else None) for i in range(900)]
     items, sources = mixing.plan_mix(make_documents(rows))
