@@ -36,9 +36,17 @@ def text_parts(text: Column) -> Column:
                             null.cast("bigint").alias("units"))).cast(PARTS)
 
 
-def _written(part: Column) -> Column:
-    attachment = part["type"].isin(*TOKENS_PER_UNIT)
-    return F.when(attachment, F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(escaped(part["text"]))
+def _written(parts: Column) -> Column:
+    """The parts in writing; neighbouring texts are escaped as one, since a control string may begin in one and end in the next."""
+    begin = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+
+    def add(state: Column, part: Column) -> Column:
+        mark = F.concat(state["done"], escaped(state["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        text = F.concat(state["text"], F.coalesce(part["text"], F.lit("")))
+        return F.when(part["type"].isin(*TOKENS_PER_UNIT), F.struct(mark.alias("done"), F.lit("").alias("text"))).otherwise(
+            F.struct(state["done"].alias("done"), text.alias("text")))
+
+    return F.aggregate(parts, begin, add, lambda state: F.concat(state["done"], escaped(state["text"])))
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -55,7 +63,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         p["type"].alias("type"), p["ref"].alias("ref"),
         (F.coalesce(p["units"], F.lit(1)) * tokens[p["type"]]).alias("tokens")))
     head = F.concat(F.lit("<|turn|>"), escaped(F.col("role")), F.lit("<|text|>"))
-    content = F.coalesce(F.array_join(F.transform("parts", _written), ""), F.lit(""))
+    content = F.coalesce(_written(F.col("parts")), F.lit(""))
     rows = turns.select("conv_id", F.struct(
         "turn", "role", head.alias("head"), content.alias("content"),
         F.coalesce(attached, F.array()).alias("attached")).alias("t"))
