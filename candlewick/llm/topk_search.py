@@ -83,7 +83,7 @@ class BitSlicedBlock:
     """One block of the index: ids, whole-number vectors and the slices of their levels."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors.astype(np.float64)
+        self.ids, self.whole, self.vectors = ids, vectors, vectors.astype(np.float64)
         self.low = vectors.min(axis=0).astype(np.float64)
         spread = int((vectors.max(axis=0) - self.low).max(initial=0))
         self.shift = max(0, spread.bit_length() - LEVEL_BITS)
@@ -123,7 +123,7 @@ class BitSlicedBlock:
         """(query_id, vec_id, score) of the k best other rows; ties go to the smaller id."""
         rows = self.candidates(query, k + 1)
         rows = rows[self.ids[rows] != query_id]
-        scores = self.vectors[rows] @ query
+        scores = self.whole[rows] @ query
         order = np.lexsort((self.ids[rows], -scores))[:k]
         return [(query_id, int(self.ids[rows[i]]), int(scores[i])) for i in order]
 
@@ -133,7 +133,7 @@ def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     parts = F.transform("embedding", lambda x: x.cast("double"))
     broken = F.exists(parts, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~broken).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.transform(parts, lambda x: F.floor(x * scale).cast("int")).alias("v"))
+        F.col("vec_id").cast("long").alias("vec_id"), F.transform(parts, lambda x: F.floor(x * scale)).alias("v"))
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +142,7 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, BLOCK_ROWS)
             rows = part.column("v")
             sizes = np.diff(rows.offsets.to_numpy())
-            matrix = np.zeros((len(sizes), int(sizes.max(initial=0))), np.int32)
+            matrix = np.zeros((len(sizes), int(sizes.max(initial=0))), np.int64)
             matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = rows.flatten().to_numpy()
             yield pa.record_batch({"ids": [part.column("vec_id").to_numpy().tobytes()], "v": [matrix.tobytes()]})
 
@@ -151,7 +151,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors with the highest inner product with each query.
 
     Both tables hold whole-number vectors (vec_id, v), as :func:`whole_vectors`
-    gives them; products are exact up to 2^53. A query never finds its own id.
+    gives them; products are exact if they fit into 64 bits. A query never finds its own id.
     Shorter vectors count as filled up with zeros. With fewer than k vectors
     all are returned; without any the result is empty. Each block of queries
     meets each block of the index once, and only k rows a pair go on.
@@ -163,7 +163,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
 
     def unpacked(ids: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
         ids = np.frombuffer(ids, np.int64)
-        return ids, np.frombuffer(values, np.int32).reshape(len(ids), -1)
+        return ids, np.frombuffer(values, np.int64).reshape(len(ids), -1)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, block = None, None
@@ -173,7 +173,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
                 ids, matrix = unpacked(row["ids"], row["v"])
                 query_ids, asked = unpacked(row["query_ids"], row["queries"])
                 width = max(matrix.shape[1], asked.shape[1])
-                filled = lambda m: np.pad(m, ((0, 0), (0, width - m.shape[1]))).astype(np.int64)
+                filled = lambda m: np.pad(m, ((0, 0), (0, width - m.shape[1])))
                 if last != (row["ids"], width):
                     last, block = (row["ids"], width), BitSlicedBlock(ids, filled(matrix))
                 found = [hit for i, q in zip(query_ids.tolist(), filled(asked)) for hit in block.search(i, q, k)]
