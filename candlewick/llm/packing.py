@@ -24,7 +24,7 @@ from candlewick.session import materialize, read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-#: Words whose ids a Python worker remembers (about 200 MB); at this number it starts anew.
+#: Words whose ids a Python worker remembers (some 600 bytes each); at this number it starts anew.
 REMEMBERED_WORDS = 1_000_000
 # Stands between words that are tokenized together; never itself remembered.
 MARK = "\x02"
@@ -38,7 +38,8 @@ class WordTokenizer:
     unsigned 32-bit.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
@@ -61,7 +62,7 @@ class WordTokenizer:
         parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
         words = set().union(*parts)
         unseen = words.difference(self.known)
-        if len(self.known) + len(unseen) > REMEMBERED_WORDS:
+        if len(self.known) + len(unseen) > self.remembered:
             self.known.clear()
             unseen = words
         if unseen:
@@ -70,17 +71,17 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, remembered: int = REMEMBERED_WORDS) -> WordTokenizer:
     """One tokenizer for all tasks that a Python worker runs, so that they share the remembered words."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, remembered)
 
 
-def tokenized(documents: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
+def tokenized(documents: DataFrame, definition: str, end_id: int = END_ID, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """(doc_id, part, before, ids): each document's ids, closed by ``end_id``, and the ids before it in its partition."""
     closing = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before = word_tokenizer(definition), TaskContext.get().partitionId(), 0
+        tokenizer, part, before = word_tokenizer(definition, remembered), TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids = [x + closing for x in tokenizer.encode(batch.column("text").to_pylist())]
             ends = before + np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
@@ -93,16 +94,18 @@ def tokenized(documents: DataFrame, definition: str, end_id: int = END_ID) -> Da
         encode, "doc_id long, part int, before long, ids binary")
 
 
-def pack(documents: DataFrame, definition: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack(documents: DataFrame, definition: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+         remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Every document's pieces: (doc_id, start, length, doc_tokens, sequence_id, offset, ids).
 
     ``definition`` is the tokenizer's JSON. ``start`` counts the document's ids
     before the piece, ``offset`` the sequence's; ``ids`` are little-endian
     unsigned 32-bit. Null and empty texts are their end id alone. Rows that
     repeat an id are packed once each; an empty table gives no pieces; columns
-    other than doc_id and text are not read.
+    other than doc_id and text are not read. With fewer ``remembered`` words a
+    worker needs less memory and more time.
     """
-    tokens = materialize(tokenized(documents, definition, end_id), "tokens")
+    tokens = materialize(tokenized(documents, definition, end_id, remembered), "tokens")
     totals = tokens.groupBy("part").agg(F.sum(F.length("ids") / 4).cast("long").alias("total"))
     # One row per input partition. Written first, so that Spark knows how small
     # it is and need not shuffle the ids for the join below.
