@@ -20,6 +20,10 @@ from candlewick.llm.toxicity import fit_toxicity, score_toxicity
 from candlewick.session import fresh_dir, materialize, read_table
 
 
+#: Fewer than packing alone would keep: workers still hold the memory of earlier stages.
+REMEMBERED_WORDS = 400_000
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id is not among the dropped ones (doc_id); a null id is never dropped."""
     return docs.join(materialize(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
@@ -55,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into full training sequences."""
-    return pack(docs, read_definition())
+    return pack(docs, read_definition(), remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
