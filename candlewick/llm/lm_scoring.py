@@ -1,73 +1,99 @@
 """Scoring documents by cross-entropy difference between two matched language models.
 
-One bigram model is counted on a target corpus, one on the whole corpus. Both
-have the same vocabulary and smoothing, so their losses on a word differ only
-by what the corpora say. A document's score is the mean difference: the lower,
-the closer to the target.
-
-The models know every word and every pair of neighbouring words, so they grow
-with the corpus and stay in a table. The loss on a word is a sum of terms, one
-for the word, one for the word before it and one for the pair. Terms of frequent
-words and pairs are looked up inside the tasks, all others by a join.
+One model is counted on a target corpus, one on the whole corpus. Both have the
+same vocabulary and smoothing, so their losses on a word differ only by what
+the corpora say. A document's score is the mean difference: the lower, the
+closer to the target.
+
+A document's own words are taken out of the counts before it is scored.
+Otherwise the score would mostly tell which documents the target model has seen.
+
+Words are runs of letters and digits or runs of other signs, in their own case,
+since odd signs and capitals are what sets much bad text apart. A model's loss
+on a word is the mean of two: of the word alone (one added to every count) and
+of the word after the one before it (``STRENGTH`` added, spread evenly over the
+vocabulary). It thus is a sum of terms that each need one word's or one pair's
+counts. Terms of frequent words and pairs are computed where the text is. All
+others meet by word or pair, are counted there and give their terms, so no
+table of all pairs is ever built.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from candlewick.llm.text_arrays import SpanHasher, flat_bytes, lower_ascii, mixed, slices, word_spans
+from candlewick.llm.text_arrays import WORD_BYTES, SpanHasher, flat_bytes, mixed, slices
 from candlewick.session import materialize, read_table
 
-#: Terms that every task holds, at most. It only saves work: scores are the same with any number.
+STRENGTH = 2000.0
+#: Words and pairs that every task holds, at most. It only saves work: scores are the same with any number.
 FREQUENT = 1 << 20
-STRENGTH = 20.0  # words that a bigram's estimate by its words alone counts for
+#: One text in so many is searched for pairs that may be frequent, but all texts of a small corpus.
+SEARCHED, SEARCHED_AT_LEAST = 64, 20_000
 HELD_ROWS = 1 << 21  # counts a task holds before it adds them up
+TEXT_END = np.uint64(0x5851F42D4C957F2D)
 
 
-def _hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the text number of every word."""
     data, offsets = flat_bytes(column)
-    data = lower_ascii(data)
-    starts, ends, text = word_spans(data, offsets)
-    return SpanHasher(data)(starts, ends), text
-
-
-def _pairs(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every two neighbouring words of a text, and the place of the first."""
-    at = np.flatnonzero(text[1:] == text[:-1])
-    return mixed(mixed(hashes[at]) + hashes[at + 1]).view(np.int64), at
-
-
-def _counted(texts: DataFrame) -> DataFrame:
-    """(key, word, total, target): how often each word and pair occurs in all texts and in the target's.
-
-    ``word`` is the second word of a pair; a word's own row has its key there.
-    """
+    kind = WORD_BYTES[data] + np.int8(1)
+    kind[(data == 32) | ((data >= 9) & (data <= 13))] = 0
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = kind[1:] != kind[:-1]
+    edge[offsets] = True
+    edges = np.flatnonzero(edge)
+    starts, ends = edges[:-1], edges[1:]
+    filled = kind[starts] > 0
+    starts, ends = starts[filled], ends[filled]
+    return SpanHasher(data)(starts, ends), np.searchsorted(offsets, starts, side="right") - 1
+
+
+def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key and the text number of every word (even keys) and of every word with what follows it (odd keys)."""
+    hashes, text = _words(column)
+    following = np.full(len(hashes), TEXT_END)
+    same = np.flatnonzero(text[1:] == text[:-1])
+    following[same] = hashes[same + 1]
+    one = np.uint64(1)
+    return np.concatenate((hashes & ~one, mixed(mixed(hashes) + following) | one)).view(np.int64), np.concatenate((text, text))
+
+
+def _among(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in the sorted ``keys``, and where."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return keys[place] == wanted, place
+
+
+def _counted(texts: DataFrame, pairs: np.ndarray | None) -> DataFrame:
+    """(key, total, target): how often each word occurs in all texts and in the target's, and each of ``pairs`` (None: all)."""
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
 
     def add_up(parts: list[np.ndarray]) -> np.ndarray:
-        key, word, total, target = np.concatenate(parts, axis=1)
+        key, total, target = np.concatenate(parts, axis=1)
         order = np.argsort(key)
         first = np.flatnonzero(np.diff(key[order], prepend=key[order[0]] - 1))
-        return np.stack((key[order[first]], word[order[first]], np.add.reduceat(total[order], first),
-                         np.add.reduceat(target[order], first)))
+        return np.stack((key[order[first]], np.add.reduceat(total[order], first), np.add.reduceat(target[order], first)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        names = ["key", "word", "total", "target"]
+        names = ["key", "total", "target"]
         for batch in slices(batches):
-            hashes, text = _hashed_words(batch.column("text"))
-            if len(hashes):
-                pair, at = _pairs(hashes, text)
-                word = hashes.view(np.int64)
-                wanted = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)[text]
-                held.append(add_up([np.stack((word, word, np.ones_like(word), wanted)),
-                                    np.stack((pair, word[at + 1], np.ones_like(pair), wanted[at]))]))
+            key, text = _keys(batch.column("text"))
+            if shared.value is not None:
+                used = (key & 1 == 0) | _among(shared.value, key)[0]
+                key, text = key[used], text[used]
+            if len(key):
+                target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)[text]
+                held.append(add_up([np.stack((key, np.ones_like(key), target))]))
             if sum(part.shape[1] for part in held) > HELD_ROWS:
                 held = [add_up(held)]
                 if held[0].shape[1] > HELD_ROWS // 2:
@@ -75,13 +101,12 @@ def _counted(texts: DataFrame) -> DataFrame:
         if held:
             yield pa.record_batch(list(add_up(held)), names)
 
-    rows = texts.select("text", "target").mapInArrow(count, "key long, word long, total long, target long")
-    return rows.repartition("key").groupBy("key").agg(
-        F.min("word").alias("word"), F.sum("total").alias("total"), F.sum("target").alias("target"))
+    rows = texts.select("text", "target").mapInArrow(count, "key long, total long, target long")
+    return rows.groupBy("key").agg(F.sum("total").alias("total"), F.sum("target").alias("target"))
 
 
 def _most_frequent(counts: DataFrame, n: int) -> pa.Table:
-    """The keys above the lowest total that leaves at most ``n`` of them."""
+    """The keys above the lowest total that leaves at most ``n`` of them, in order."""
     level = F.floor(F.log2("total") * 16)  # steps of 4 %: a small table whatever the counts
     room, least = n, None
     for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
@@ -91,91 +116,90 @@ def _most_frequent(counts: DataFrame, n: int) -> pa.Table:
     return counts.filter(level >= least if least is not None else F.lit(False)).orderBy("key").toArrow()
 
 
-@dataclass
-class MatchedModels:
-    """Two bigram models over one vocabulary, as terms that add up to a text's loss in nats.
-
-    ``terms`` (key, total, target_term, corpus_term) has a row for each pair, each
-    word that another follows (its hash) and each word that ends a text (the hash
-    with all bits turned). ``unknown`` holds both models' loss on an unknown word,
-    to which a text's terms are added once for each of its words.
-    """
+def _common_pairs(texts: DataFrame, n_texts: int) -> np.ndarray:
+    """Pairs worth counting first, in order: those that some of the texts hold several times."""
+    share = max(1 / SEARCHED, min(1.0, SEARCHED_AT_LEAST / max(1, n_texts)))
+    some = texts.filter(F.pmod(F.shiftright("row", 20), F.lit(1 << 20)) < int(share * (1 << 20)))
+    counts = materialize(_counted(some, None).filter("key % 2 <> 0 AND total >= 4"), "common-pairs")
+    return _most_frequent(counts, FREQUENT).column("key").to_numpy()
 
-    terms: DataFrame
-    unknown: tuple[float, float]
 
+def score_documents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, n_words, target_loss, corpus_loss, difference) of documents (doc_id, text), losses in nats a word.
 
-def fit_models(documents: DataFrame, wanted: DataFrame) -> MatchedModels:
-    """Count both models on documents (doc_id, text); those whose id is in ``wanted`` (doc_id) are the target."""
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    # Written first, so that Spark knows how small the ids are and need not shuffle the texts unless they are many.
-    marks = materialize(wanted.select("doc_id").distinct(), "target-ids").withColumn("target", F.lit(True))
-    texts = texts.join(marks, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    counts = materialize(_counted(texts), "word-and-pair-counts")
-    words = counts.filter("key = word")
-    size = words.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "total"))).first()
-    # With one more for each word and for all unknown ones.
-    whole = {c: size[c] + size["n"] + 1 for c in ("target", "total")}
-
-    def terms(rows: DataFrame, key: str, term) -> DataFrame:
-        return rows.select(F.expr(key).alias("key"), "total", term("target").alias("target_term"), term("total").alias("corpus_term"))
-
-    alone = lambda c: -F.log1p(F.col(c))
-    pairs = counts.filter("key <> word").join(
-        words.select("word", F.col("target").alias("word_target"), F.col("total").alias("word_total")), "word")
-    every = terms(pairs, "key", lambda c: -F.log1p(F.col(c) * whole[c] / (STRENGTH * (F.col(f"word_{c}") + 1)))).unionByName(
-        terms(words, "key", lambda c: alone(c) + F.log1p(F.col(c) / STRENGTH))).unionByName(terms(words, "~key", alone))
-    return MatchedModels(materialize(every, "model-terms"), (float(np.log(whole["target"])), float(np.log(whole["total"]))))
-
-
-def score_texts(documents: DataFrame, models: MatchedModels) -> DataFrame:
-    """(doc_id, n_words, target_loss, corpus_loss, difference), losses as means per word.
-
-    Null and wordless texts have no losses (null). Rows are treated one by one,
-    so repeated ids give repeated rows; other columns are not read.
+    The target are the documents whose id is in ``wanted`` (doc_id). Each row is
+    scored by what all other rows say. Null and wordless texts have no losses
+    (null). Rows that repeat an id are scored one by one; other columns are not
+    read; an empty table gives no rows.
     """
-    frequent = _most_frequent(models.terms, FREQUENT)
-    shared = documents.sparkSession.sparkContext.broadcast(
-        tuple(frequent.column(c).to_numpy() for c in ("key", "target_term", "corpus_term")))
-
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with the sum of its frequent terms, and one for each other term it needs."""
-        keys, *values = shared.value
-        names = ["row", "key", "doc_id", "n_words", "target", "corpus"]
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Written first, so that Spark knows how small the ids are and need not shuffle the texts unless they are many.
+    marks = materialize(wanted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct(), "target-ids")
+    # Named by what it holds, a row has the same name again if its task is repeated; equal rows are told apart at the end.
+    texts = texts.join(marks.withColumn("target", F.lit(True)), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), F.xxhash64("doc_id", "text").alias("row"))
+    counts = materialize(_counted(texts, _common_pairs(texts, documents.count())), "frequent-counts")
+    size = counts.filter("key % 2 = 0").agg(
+        F.count("*").alias("n"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "target"))).first()
+    vocabulary = size["n"]
+    frequent = _most_frequent(counts, FREQUENT)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(frequent.column(c).to_numpy() for c in ("key", "target", "total")))
+    pair_weight = (vocabulary + 1) / STRENGTH  # a pair's followers are all words and the text's end
+
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with the sum of its frequent terms, and one for each other word and pair in it."""
+        keys, *known_counts = shared.value
         for batch in slices(batches):
-            hashes, text = _hashed_words(batch.column("text"))
-            pair, at = _pairs(hashes, text)
-            word = ~hashes.view(np.int64)
-            word[at] = ~word[at]
-            key, owner = np.concatenate((word, pair)), np.concatenate((text, text[at]))
-            place = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
-            known = keys[place] == key if len(keys) else np.zeros(len(key), bool)
-            sums = [np.bincount(owner[known], v[place[known]], minlength=batch.num_rows).astype(np.float64)
-                    for v in values]  # without any key, counts would be whole numbers
-            row = batch.column("row").to_numpy()
-            n = np.bincount(text, minlength=batch.num_rows)
-            # The texts' own rows need no term; their keys only spread them.
-            yield pa.record_batch([pa.array(row), pa.array(mixed(row.view(np.uint64)).view(np.int64)), batch.column("doc_id"),
-                                   pa.array(n, pa.int64()), *map(pa.array, sums)], names)
-            row, key = row[owner[~known]], key[~known]
-            none = lambda kind: pa.nulls(len(key), kind)
-            yield pa.record_batch([pa.array(row), pa.array(key), none(pa.int64()), none(pa.int64()),
-                                   none(pa.float64()), none(pa.float64())], names)
-
-    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                             F.col("text").cast("string").alias("text"))
-    needed = texts.mapInArrow(look_up, "row long, key long, doc_id long, n_words long, target double, corpus double")
-    found = needed.join(models.terms.drop("total"), "key", "left")
-    sums = found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
-        *(F.sum(F.coalesce(c, f"{c}_term", F.lit(0.0))).alias(c) for c in ("target", "corpus")))
-    mean = lambda c, unknown: F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words") + unknown).alias(f"{c}_loss")
-    return sums.select("doc_id", "n_words", mean("target", models.unknown[0]), mean("corpus", models.unknown[1])).withColumn(
-        "difference", F.col("target_loss") - F.col("corpus_loss"))
+            key, text = _keys(batch.column("text"))
+            n_words = np.bincount(text, minlength=batch.num_rows) // 2
+            order = np.lexsort((key, text))
+            key, text = key[order], text[order]
+            first = np.flatnonzero(np.concatenate((np.ones(min(1, len(key)), bool), (key[1:] != key[:-1]) | (text[1:] != text[:-1]))))
+            n = np.diff(first, append=len(key))
+            key, text = key[first], text[first]
+            row, target = batch.column("row").to_numpy(), batch.column("target").to_numpy(zero_copy_only=False)
+            known, place = _among(keys, key)
+            uses, owner, pair = n[known], text[known], key[known] & 1 == 1
+            sums = []
+            for counted, own in zip(known_counts, (target[owner], True)):
+                others = counted[place[known]] - uses * own
+                term = np.where(pair, -np.log1p(others * pair_weight), np.log1p(others / STRENGTH) - np.log1p(others))
+                sums.append(np.bincount(owner, term * uses, minlength=batch.num_rows).astype(np.float64))
+            own = pa.StructArray.from_arrays([batch.column("doc_id"), pa.array(n_words, pa.int64()), batch.column("target"), *map(pa.array, sums)],
+                                             ["doc_id", "n_words", "target", "target_sum", "corpus_sum"])
+            # The texts' own rows meet nothing; their keys only spread them.
+            yield pa.record_batch([pa.array(row), pa.array(row), pa.nulls(len(row), pa.int32()), pa.nulls(len(row), pa.bool_()), own],
+                                  ["row", "key", "n", "target", "own"])
+            row, n, target = row[text[~known]], n[~known], target[text[~known]]
+            yield pa.record_batch([pa.array(row), pa.array(key[~known]), pa.array(n, pa.int32()), pa.array(target), pa.nulls(len(row), own.type)],
+                                  ["row", "key", "n", "target", "own"])
+
+    rows = texts.mapInArrow(settle, "row long, key long, n int, target boolean, "
+                            "own struct<doc_id: long, n_words: long, target: boolean, target_sum: double, corpus_sum: double>")
+    alike = W.partitionBy("key")
+    in_target = F.when(F.col("target"), F.col("n")).otherwise(0)
+    rows = (rows.withColumn("corpus_others", F.sum("n").over(alike) - F.col("n"))
+            .withColumn("target_others", F.sum(in_target).over(alike) - in_target)
+            .filter("own IS NOT NULL OR corpus_others > 0"))  # what no other text holds adds nothing
+
+    def term(others: Column) -> Column:
+        return F.col("n") * F.when(F.col("key") % 2 != 0, -F.log1p(others * pair_weight)).otherwise(
+            F.log1p(others / STRENGTH) - F.log1p(others))
+
+    sums = rows.groupBy("row").agg(F.count("own").alias("copies"), F.max("own").alias("own"), *(
+        F.sum(F.coalesce(F.col(f"own.{c}_sum"), term(F.col(f"{c}_others")))).alias(c) for c in ("target", "corpus")))
+
+    def loss(model: str, words: int, own: Column) -> Column:
+        n = F.col("own.n_words")
+        whole = F.log(F.lit(words) - own * n + vocabulary) + float(np.log(vocabulary + 1))
+        return F.when(n > 0, (F.col(model) / F.col("copies") / n + whole) / 2).alias(f"{model}_loss")
+
+    return (sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("own.doc_id", "own.n_words", loss("target", size["target"], F.col("own.target").cast("int")),
+                    loss("corpus", size["total"], F.lit(1)))
+            .withColumn("difference", F.col("target_loss") - F.col("corpus_loss")))
 
 
 def quality_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's closeness to those labelled as good, against the whole corpus."""
-    documents = read_table(spark, folder, "documents")
-    good = read_table(spark, folder, "labels").filter("quality = 1")
-    return score_texts(documents, fit_models(documents, good))
+    return score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").filter("quality = 1"))

@@ -34,49 +34,44 @@ def test_toxicity_finds_the_planted_sentence(spark, make_documents):
         assert toxicity.score_toxicity(documents, blank).filter("score <> 0").count() == 0
 
 
-def test_language_models_prefer_the_target(spark, make_documents):
+def test_language_models_prefer_the_target_whether_they_saw_it_or_not(spark, make_documents):
     rng = random.Random(4)
-    rows = [(i, " ".join(rng.choice(("red green blue" if i % 2 else "cat dog cow").split()) for _ in range(40)), None) for i in range(200)]
-    documents = make_documents([*rows, (900, None, None), (901, "!", None)])
-    wanted = spark.createDataFrame([(i,) for i in range(1, 100, 2)], "doc_id long")
-    got = {r["doc_id"]: r["difference"] for r in lm_scoring.score_texts(documents, lm_scoring.fit_models(documents, wanted)).collect()}
-    assert max(got[i] for i in range(101, 200, 2)) < min(got[i] for i in range(0, 200, 2))
+    rows = [(i, " ".join(rng.choice(("red green blue" if i % 2 else "cat dog cow").split()) + f" r{rng.randrange(3000)}" for _ in range(40)), None)
+            for i in range(400)]
+    documents = make_documents([*rows, (900, None, None), (901, " \n", None)])
+    wanted = spark.createDataFrame([(i,) for i in range(1, 200, 2)], "doc_id long")
+    got = {r["doc_id"]: r["difference"] for r in lm_scoring.score_documents(documents, wanted).collect()}
+    assert max(got[i] for i in range(1, 400, 2)) < min(got[i] for i in range(0, 400, 2))
+    seen, unseen = ([got[i] for i in ids] for ids in (range(1, 200, 2), range(201, 400, 2)))
+    assert abs(np.mean(seen) - np.mean(unseen)) < np.std(unseen) / 2
     assert got[900] is None and got[901] is None
     empty = make_documents([])
-    assert lm_scoring.score_texts(empty, lm_scoring.fit_models(empty, wanted)).count() == 0
+    assert lm_scoring.score_documents(empty, wanted).count() == 0
 
 
-def test_bigram_model_losses_by_hand(make_documents, spark):
-    documents = make_documents([(1, "a b a b", None)])
-    row = lm_scoring.score_texts(documents, lm_scoring.fit_models(documents, spark.createDataFrame([(1,)], "doc_id long"))).first()
-    word = 3 / 7  # (2 + 1) of 4 words and 3 codes
-    pair = lambda n: (n + 20 * word) / (2 + 20)
-    assert np.isclose(row["corpus_loss"], -(np.log(word) + 2 * np.log(pair(2)) + np.log(pair(1))) / 4)
-    assert row["difference"] == 0
-
-
-@pytest.mark.parametrize("frequent", [lm_scoring.FREQUENT, 50])
-def test_rare_words_and_pairs_count_in_a_large_vocabulary(spark, make_documents, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent", [lm_scoring.FREQUENT, 50, 0])
+def test_losses_equal_those_counted_without_the_document(spark, make_documents, monkeypatch, frequent):
     monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
     rng = random.Random(6)
-    texts = {i: [f"r{i}x{k // 2}" if k % 3 else f"c{rng.randrange(30)}" for k in range(300)] for i in range(400)}
-    documents = make_documents([(i, " ".join(words), None) for i, words in texts.items()])
-    wanted = spark.createDataFrame([(i,) for i in range(0, 400, 7)], "doc_id long")
-    models = lm_scoring.fit_models(documents, wanted)
-    new = {1000: ["c1", "unheard", "c2", "r5x4", "c1"], 1001: ["unheard"]}
-    got = {r["doc_id"]: r for r in lm_scoring.score_texts(
-        documents.union(make_documents([(i, " ".join(words), None) for i, words in new.items()])), models).collect()}
-    size = len({w for words in texts.values() for w in words})
-    assert size > 1 << 15 and len(got) == 402
-    for column, ids in (("target_loss", range(0, 400, 7)), ("corpus_loss", range(400))):
-        seen = Counter(w for i in ids for w in texts[i])
-        pairs = Counter(p for i in ids for p in zip(texts[i], texts[i][1:]))
-        whole = seen.total() + size + 1
-        chance = lambda w: (seen[w] + 1) / whole
-        for i, words in (texts | new).items():
-            loss = -np.log(chance(words[0])) - sum(
-                np.log((pairs[a, b] + 20 * chance(b)) / (seen[a] + 20)) for a, b in zip(words, words[1:]))
-            assert np.isclose(got[i][column], loss / len(words))
+    texts = {i: [f"r{i // 2}x{k // 2}" if k % 3 else rng.choice(["!!", "É", f"c{rng.randrange(30)}"]) for k in range(rng.randrange(1, 90))]
+             for i in range(60)}
+    rows = [*texts.items(), (7, texts[7]), (8, ["again"]), (60, ["c1"] * 5000)]  # a repeated row, a repeated id and a long text
+    wanted = set(range(0, 60, 7)) | {8}
+    result = lm_scoring.score_documents(make_documents([(i, " ".join(words), None) for i, words in rows]),
+                                        spark.createDataFrame([(i,) for i in wanted], "doc_id long")).collect()
+    size = len({w for _, words in rows for w in words})
+    expected = []
+    for at, (i, words) in enumerate(rows):
+        losses = []
+        for model in (wanted, range(61)):
+            others = [w for k, (j, w) in enumerate(rows) if k != at and j in model]
+            seen = Counter(w for other in others for w in other)
+            pairs = Counter(p for other in others for p in zip(other, [*other[1:], None]))
+            alone = sum(np.log((seen[w] + 1) / (seen.total() + size)) for w in words)
+            after = sum(np.log((pairs[p] + 2000 / (size + 1)) / (seen[p[0]] + 2000)) for p in zip(words, [*words[1:], None]))
+            losses.append(-(alone + after) / 2 / len(words))
+        expected.append((i, len(words), *losses))
+    assert np.allclose(sorted(tuple(r)[:4] for r in result), sorted(expected))
 
 
 def test_chats_are_read_back_as_they_were(spark):
