@@ -1,10 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all that the one before it kept, written as Parquet and
-read again, so a lost executor or a stopped run costs one stage at most. All
-stages but the last return the columns of the documents table, whatever they
-are; they need doc_id, text and source. Rows that share an id are kept or
-dropped together.
+read again, so a lost executor costs one stage at most. All stages but the last
+return the columns of the documents table, whatever they are; they need doc_id,
+text and source. Every row is judged by itself, also where rows share an id or
+have none.
 """
 
 from __future__ import annotations
@@ -24,37 +24,51 @@ from candlewick.session import fresh_dir, materialize, read_table
 REMEMBERED_WORDS = 400_000
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among the dropped ones (doc_id); a null id is never dropped."""
-    return docs.join(materialize(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+#: Names a row within a stage.
+ROW = "_pipeline_row"
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """Add ``ROW``: the id where ids tell all rows apart, else a number that each row gets and keeps."""
+    if docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "named-rows")
+
+
+def _texts(named: DataFrame) -> DataFrame:
+    """What the operators read, with the row's name as its id."""
+    return named.select(F.col(ROW).alias("doc_id"), "text", "source")
+
+
+def _without(named: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose name is not among the dropped ones (first column)."""
+    names = materialize(dropped.select(F.col(dropped.columns[0]).alias(ROW)).distinct(), "dropped")
+    return named.join(names, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a classifier fitted on the labels finds toxic."""
-    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, score_toxicity(docs, model).filter("score >= 0.5"))
+    model, named = fit_toxicity(docs, read_table(spark, sf_dir, "labels")), _named(docs)
+    return _without(named, score_toxicity(_texts(named), model).filter("score >= 0.5").select("doc_id"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text; rows that repeat both id and text become one."""
-    verdicts = materialize(DigestIndex(spark, fresh_dir(spark, "digest-index")).add(docs), "verdicts")
-    if not verdicts.groupBy("id").count().filter("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id", "text"])
-    return _without(docs, verdicts.filter(~F.col("kept")).withColumnRenamed("id", "doc_id"))
+    """Keep one document of each text."""
+    named = _named(docs)
+    return _without(named, DigestIndex(spark, fresh_dir(spark, "digest-index")).add(_texts(named)).filter("NOT kept").select("id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, similar_documents(docs).filter("doc_id <> class_id"))
+    """Keep one document of each group of near duplicates, the one with the smallest id where ids are unique."""
+    named = _named(docs)
+    return _without(named, similar_documents(_texts(named)).filter("doc_id <> class_id").select("doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights, in mixed order.
-
-    Documents without an id cannot be drawn and are left out.
-    """
-    mix = materialize(fair_mix(*plan_mix(docs)).select(F.col("id").alias("doc_id"), F.col("finish").alias("_finish")), "mix")
-    return docs.join(mix, "doc_id").orderBy("_finish").select(docs.columns)
+    """Repeat or leave out documents so that sources reach their target weights, in mixed order."""
+    named = _named(docs)
+    mix = materialize(fair_mix(*plan_mix(_texts(named))).select(F.col("id").alias(ROW), F.col("finish").alias("_finish")), "mix")
+    return named.join(mix, ROW).orderBy("_finish").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
