@@ -8,7 +8,9 @@ sequence length. Only the last sequence of all needs padding.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,14 +30,18 @@ END_ID = 2
 REMEMBERED_WORDS = 1_000_000
 # Stands between words that are tokenized together; never itself remembered.
 MARK = "\x02"
+# Signs beyond ASCII may merge with the letter before them. Apostrophes start pieces with letters ('s).
+LETTERS_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordTokenizer:
     """Ids of whole texts, tokenizing each distinct word once.
 
-    For tokenizers whose pieces never hold white space, so that a text's ids
-    are those of its blank-separated words in a row. Ids are little-endian
-    unsigned 32-bit.
+    For tokenizers that ignore case and whose pieces hold either letters or
+    other signs, never white space. A text's ids are then those of its
+    blank-separated words in a row, and a word's are those of its letters and
+    of the signs behind them. Names of special tokens within a text become these
+    tokens, as the tokenizer does by itself. Ids are little-endian unsigned 32-bit.
     """
 
     def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
@@ -43,21 +49,41 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        #: Whether an id ends a run of letters.
+        self.closes = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.closes[[i for piece, i in self.tokenizer.get_vocab().items() if suffix and piece.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: set[str]) -> None:
+    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, (ends * 4).tolist()):
+            self.known[word], start = raw[start:end], end + gap * 4
+
+    def _learn_marked(self, words: Iterable[str]) -> None:
         plain = [w for w in words if MARK not in w]
         ids = self._ids("".join(f"{w} {MARK} " for w in plain))
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(plain, (np.flatnonzero(ids == self.mark[0]) * 4).tolist()):
-            self.known[word], start = raw[start:end], end + 4
+        self._remember(plain, ids, np.flatnonzero(ids == self.mark[0]), 1)
         self.known.update((w, self._ids(w).tobytes()) for w in words if MARK in w)
 
+    def _learn(self, words: set[str]) -> None:
+        split = {w: (m[1].lower() if m[1].isascii() else m[1], m[2])
+                 for w in words if (m := LETTERS_AND_SIGNS.fullmatch(w)) and m[1].isalpha()}
+        letters = [w for w in {a for a, _ in split.values()} if w not in self.known]
+        ids = self._ids(" ".join(letters))
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(letters):
+            # Some letters become a letter and an accent, which joins the signs behind it.
+            self._learn_marked(words)
+            return
+        self._remember(letters, ids, ends, 0)
+        self._learn_marked({b for _, b in split.values()}.union(words.difference(split)).difference(self.known))
+        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in split.items())
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
         words = set().union(*parts)

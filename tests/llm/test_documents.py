@@ -66,7 +66,6 @@ def test_packing_gives_back_every_id_once(make_documents, odd_rows):
     from tokenizers import Tokenizer
     definition = packing.read_definition()
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(make_documents(odd_rows).repartition(3), definition, length=64).collect()
     for i, text, _ in odd_rows:
         own = sorted((p for p in pieces if p["doc_id"] == i), key=lambda p: p["start"])
@@ -78,6 +77,18 @@ def test_packing_gives_back_every_id_once(make_documents, odd_rows):
     assert packing.pack(make_documents([]), definition).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_words_learnt_in_parts_have_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+    definition = packing.read_definition()
+    tokenizer, learning = Tokenizer.from_str(definition), packing.WordTokenizer(definition, remembered=12)
+    texts = ["don't DON'T end.'s x!'t we'll,", "The THE the, (the) a1b2 3.5 _x x_ x_, ~", "a<|endoftext|>b", "tab\tx\r\ny  z", "\x02 a\x02b",
+             "\u0130x \u0130, H\u0331 h\u0331, x\u0338 =\u0338 e\u0301, \u0958x \u00bd x\u00b2, \u1100\u1161. \u03a3\u0391\u03a3,", "", "?!"]
+    for _ in range(2):
+        for text, ids in zip(texts, learning.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_near_duplicates_equal_all_pairs(make_documents, odd_rows):
     sets = {}
     for i, text, _ in odd_rows:
