@@ -9,10 +9,12 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.plans import ingest, panel, samples, study
+from candlewick.operators import fitting
+from candlewick.plans import ingest, models, panel, samples, study
 from candlewick.session import fresh_dir
 
 HEADER = ("timeOpen;timeClose;timeHigh;timeLow;name;open;high;low;close;volume;marketCap;"
@@ -133,3 +135,20 @@ def test_short_and_empty_splits_are_told(spark, folder):
     assert [(r["study_id"], r["split"]) for r in b.short_splits().collect()] == [(1, "val")]
     written = samples.write_samples(b, fresh_dir(spark, "samples"))
     assert written["failed_studies"] == [2]
+
+
+def test_blocks_hold_every_sample_window(spark, folder):
+    b = samples.SampleBuilder(spark, folder)
+    found = {}
+    for row in models.sample_blocks(b).collect():
+        for ts, y, x in zip(np.frombuffer(row["ts"], np.int64), np.frombuffer(row["y"], np.int8), fitting.block_windows(row)):
+            found[row["group"], row["split"], ts] = y, x.tolist()
+    windows = models.all_windows(b).withColumn("at", F.unix_micros("ts")).collect()
+    assert found == {(str(r["study_id"]), r["split"], r["at"]): (r["y"], r["x"]) for r in windows}
+
+    # The models of both studies are fitted together and stored in one table.
+    candidates = models.fit_models(spark, models.all_windows(b), fresh_dir(spark, "models"))
+    chosen = candidates.filter("chosen").collect()
+    assert candidates.count() == 6 and {r["study_id"] for r in chosen} == {1, 2}
+    assert len({r["model_path"] for r in chosen}) == 1
+    assert models.score_with_models(spark, models.all_windows(b), candidates).count() == len(windows)
