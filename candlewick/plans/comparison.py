@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import fitting, metrics
 from candlewick.operators import samples as S
 from candlewick.operators.indicators import FEATURE_COLUMNS
-from candlewick.plans.models import all_windows
+from candlewick.plans.models import sample_blocks, study_blocks
 from candlewick.plans.samples import SampleBuilder
 from candlewick.session import fresh_dir, materialize, read_table
 
@@ -26,11 +26,6 @@ def log_loss_settings() -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in LOG_LOSS.items()])
 
 
-def study_blocks(windows: DataFrame) -> DataFrame:
-    """Sample windows in blocks, one group of examples for each study."""
-    return fitting.example_blocks(windows.withColumn("group", F.col("study_id").cast("string")))
-
-
 def validation_results(scored: DataFrame) -> DataFrame:
     """(fit, n_val, val_loss, val_auc) on the labelled ``val`` windows; the AUC is null with one class."""
     val = materialize(scored.filter((F.col("split") == "val") & F.col("y").isNotNull()), "scored-validation")
@@ -60,7 +55,7 @@ def write_comparison(builder: SampleBuilder, out_dir: str, kinds: Mapping[str, f
     """
     spark, paths = builder.spark, {name: f"{out_dir}/{name}" for name in ("comparison", "chosen")}
     runs = read_table(spark, builder.folder, "runs")
-    blocks = study_blocks(all_windows(builder))
+    blocks = sample_blocks(builder)
     fits = run_fits(builder, runs, kinds)
     fitted = fitting.fit_models(blocks, fits.drop("run_id"), kinds, loss)
     results = fitted.join(validation_results(fitting.score_models(blocks, fitted, kinds, loss)), "fit", "left")
@@ -108,7 +103,7 @@ def measure_left_out(builder: SampleBuilder, kind: str = "linear") -> DataFrame:
     The stored windows stay as they are; a model just doesn't see the dropped features.
     """
     cases = materialize(left_out_features(builder.studies, builder.names), "left-out").withColumn("fit", F.concat_ws("/", "study_id", "left_out"))
-    blocks = study_blocks(all_windows(builder))
+    blocks = sample_blocks(builder)
     fits = cases.select("fit", F.col("study_id").cast("string").alias("group"), F.lit(kind).alias("kind"), "dropped",
                         log_loss_settings().alias("settings"))
     fitted = fitting.fit_models(blocks, fits)
