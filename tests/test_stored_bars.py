@@ -111,3 +111,24 @@ def test_approximate_auc_of_tiny_probabilities(spark):
     rows = spark.createDataFrame(made.toPandas())  # drawn once for both
     exact, approx = (f(rows, ["g"]).first()["auc"] for f in (metrics.roc_auc, metrics.approx_roc_auc))
     assert 0.6 < exact < 0.8 and abs(exact - approx) < 0.005
+
+
+def _many_files(spark):
+    """Made-up exports: forty files of one asset, each with bars of its own days."""
+    paths = [f"Num/{k:02d}.csv" for k in range(40)]
+    lines = [(path, n, text) for k, path in enumerate(paths) for n, text in enumerate([HEADER, _line(1 + k % 28, k), _line(1 + (k + 9) % 28, k)], 1)]
+    return (spark.createDataFrame([("N", "Num")], "asset string, folder string"),
+            spark.createDataFrame([(path, "Num", dt.datetime(2024, 2, 1, k)) for k, path in enumerate(paths[:24])]
+                                  + [(path, "Num", dt.datetime(2024, 3, 1)) for path in paths[24:]], "path string, folder string, modified_at timestamp"),
+            spark.createDataFrame(lines, "path string, line_no int, text string"))
+
+
+def test_an_asset_is_stored_in_one_file(spark, tmp_path):
+    for name, table in zip(("assets", "bar_files", "bar_lines"), _many_files(spark)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = ingest.merge_revised_files(spark, str(tmp_path))
+        assert merged.count() == 28 and len(merged.inputFiles()) == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
