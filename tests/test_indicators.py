@@ -98,3 +98,8 @@ def test_missing_inputs_leave_dependent_indicators_null(spark, missing):
     got = ind.indicator_table(bars).collect()
     deps = ind.NEEDS_HIGH_LOW if "high" in missing else ["volchg1", "vol_z"]
     assert all(r[c] is None for r in got for c in deps)
+
+
+def test_ordinary_series_are_shuffled_once(spark):
+    table = ind.asset_features(_bars(spark))
+    assert table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
