@@ -132,3 +132,12 @@ def test_an_asset_is_stored_in_one_file(spark, tmp_path):
         assert merged.count() == 28 and len(merged.inputFiles()) == 1
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    assets, files, lines = _many_files(spark)
+    landing, out = f"{tmp_path}/landing", f"{tmp_path}/out"
+    lines.withColumn("file_key", F.xxhash64("path")).repartition("file_key").write.partitionBy("file_key").parquet(landing)
+    ingest_stream.start_ingest_stream(spark, landing, assets, files, out, f"{tmp_path}/checkpoint").awaitTermination()
+    assert ingest_stream.bar_table(spark, out).count() == 28
+    assert spark.read.parquet(f"{out}/file_audit").select("batch_id").distinct().count() == 1
