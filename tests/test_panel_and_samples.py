@@ -57,6 +57,16 @@ def test_scaled_rows(spark):
     assert [r["x"] for r in scaled] == [[0.0, 2.0, 0.0], [0.5, 0.0, 0.0]]
 
 
+def test_wide_rows_of_studies_with_other_features_are_scaled_together(spark):
+    rows = spark.createDataFrame([(1, 0, {}), (2, 0, {"b": 4.0, "a": 2.0}), (1, 1, {"a": 7.0, "b": None})],
+                                 "study_id long, pos long, features map<string,double>").coalesce(1)
+    names = spark.createDataFrame([(1, 0, "a"), (2, 0, "b"), (2, 1, "a")], "study_id long, idx int, feature string")
+    scaler = names.selectExpr("study_id", "feature", "1D center", "2D scale", "0D fill")
+    scaled = samples.scale_rows(rows, samples.scaler_arrays(scaler, names))
+    assert "element_at" not in scaled._jdf.queryExecution().optimizedPlan().toString()  # that searches the whole map each time
+    assert sorted((r["study_id"], r["pos"], r["x"]) for r in scaled.collect()) == [(1, 0, [0.0]), (1, 1, [3.0]), (2, 0, [1.5, 0.5])]
+
+
 def test_class_balance(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 0), ("a", 0), ("a", 0), ("a", None), ("b", 1)], "k string, y_up int")
     found = {r["k"]: r for r in samples.class_balance(rows, ["k"]).collect()}
