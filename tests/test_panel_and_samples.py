@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
 from candlewick.operators import panel, samples
@@ -67,6 +68,19 @@ def test_wide_rows_of_studies_with_other_features_are_scaled_together(spark):
     assert sorted((r["study_id"], r["pos"], r["x"]) for r in scaled.collect()) == [(1, 0, [0.0]), (1, 1, [3.0]), (2, 0, [1.5, 0.5])]
 
 
+def test_trailing_correlation_of_gaps_and_constant_sides():
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(2, 60))
+    x[7], y[20], y[30:45] = np.nan, np.nan, 0.1
+    found = panel.trailing_correlation(x, y, 12, 6)
+    for i in range(60):
+        own = [(a, b) for a, b in zip(x[max(0, i - 11):i + 1], y[max(0, i - 11):i + 1]) if not math.isnan(a + b)]
+        if len(own) < 6 or len({b for _, b in own}) == 1:
+            assert math.isnan(found[i])
+        else:
+            assert found[i] == pytest.approx(np.corrcoef(np.array(own).T)[0, 1])
+
+
 def test_class_balance(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 0), ("a", 0), ("a", 0), ("a", None), ("b", 1)], "k string, y_up int")
     found = {r["k"]: r for r in samples.class_balance(rows, ["k"]).collect()}
