@@ -55,6 +55,14 @@ def test_ingest_keeps_one_winning_bar_per_key(spark):
     assert bars[1]["volume"] == 100.0
 
 
+def test_lines_stay_where_they_are_to_meet_their_file(spark, monkeypatch):
+    plan = lambda: bar_lines.parse_lines(*_tables(spark))._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert "BroadcastHashJoin" in plan()
+    sent = sorted(map(str, bar_lines.parse_lines(*_tables(spark)).collect()))
+    monkeypatch.setattr(bar_lines, "SENT_LAYOUTS", 0)
+    assert "SortMergeJoin" in plan() and sorted(map(str, bar_lines.parse_lines(*_tables(spark)).collect())) == sent
+
+
 def test_file_audit_statuses_and_counts(spark):
     assets, files, lines = _tables(spark)
     audit = {r["path"]: r for r in bar_lines.audit(assets, files, lines).collect()}
