@@ -372,6 +372,6 @@ def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
     """Write one CSV per run into a fresh shared folder and return the rows."""
-    rows = prediction_log(spark, folder)
+    rows = materialize(prediction_log(spark, folder), "prediction-log")
     write_prediction_logs(rows, f"{fresh_dir(spark, 'prediction-logs')}")
     return rows.drop("asset")

@@ -9,6 +9,7 @@ from candlewick.operators.equity import equity_curve
 from candlewick.operators.relations import related_assets
 from candlewick.operators.rollup import daily_bars
 from candlewick.operators.thresholds import best_candidate
+from candlewick.sources import sinks
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -95,3 +96,19 @@ def test_best_candidate_equals_trying_each(spark, given):
         scores = [_score(data[run], thr, metric.lower(), 0.001) for thr in tried]
         first = next(thr for thr, s in zip(tried, scores) if s > max(scores) - 1e-9)
         assert got[run] == (first, pytest.approx(max(scores)))
+
+
+def test_prediction_logs_of_all_targets_are_written_by_one_job(spark, tmp_path):
+    # Made-up runs of two targets; one of their names needs quotes in a header.
+    rows = spark.createDataFrame([(1, "A", 3, 5.5, 1), (1, "A", 2, None, 0), (2, "B,C", 2, 7.0, None), (3, "A", 2, 1e-7, 1)],
+                                 "run_id long, asset string, day int, target_close double, y_true int").selectExpr(
+        "run_id", "asset", "make_timestamp(2024, 1, day, 0, 0, 0) timestamp", "target_close", "y_true", "1 y_pred", "0.5D prob",
+        "0.25D log_return", "1 long_signal", "0.25D pnl_signal")
+    written = sinks.write_prediction_logs(rows, f"{tmp_path}/logs")
+    assert written == [f"{tmp_path}/logs/target=A", f"{tmp_path}/logs/target=B,C"]
+    text = {f.parent.relative_to(tmp_path / "logs").as_posix(): f.read_text().splitlines() for f in (tmp_path / "logs").rglob("*.csv")}
+    rest = "y_true,y_pred,prob,log_return,long_signal,pnl_signal"
+    assert text == {
+        "target=A/run_id=1": [f"timestamp,A_close,{rest}", "2024-01-02T00:00:00.000Z,,0,1,0.5,0.25,1,0.25", "2024-01-03T00:00:00.000Z,5.5,1,1,0.5,0.25,1,0.25"],
+        "target=A/run_id=3": [f"timestamp,A_close,{rest}", "2024-01-02T00:00:00.000Z,1.0E-7,1,1,0.5,0.25,1,0.25"],
+        "target=B,C/run_id=2": [f'timestamp,"B,C_close",{rest}', "2024-01-02T00:00:00.000Z,7.0,,1,0.5,0.25,1,0.25"]}
