@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.components import whole_groups
 from candlewick.llm.text_arrays import SpanHasher, flat_bytes, mixed, slices
-from candlewick.session import materialize, read_table
+from candlewick.session import freed_shuffles, materialize, read_table
 
 WINDOW, ANCHOR = 50, 16  # bytes
 #: Size of the filter of shared anchors that every task gets (2^27 bits are 16 MB).
@@ -231,10 +231,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         for table in whole_groups(batches, "anchor"):
             yield from map(_repeats, _portions(table))
 
-    found = shared_runs(texts).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, start long, end long")
-    return materialize(found.groupBy(F.col("id").alias("doc_id")).agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end")))).alias("spans")), "spans")
+    with freed_shuffles(documents.sparkSession):  # anchors and runs are each larger than the texts
+        found = shared_runs(texts).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, start long, end long")
+        return materialize(found.groupBy(F.col("id").alias("doc_id")).agg(
+            F.sort_array(F.collect_list(F.struct(
+                F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end")))).alias("spans")), "spans")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:

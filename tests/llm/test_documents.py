@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -167,3 +168,19 @@ def test_licenses_are_not_taken_for_their_neighbours(make_documents):
     assert set(whole.values()) >= {label for _, label in texts}
     got = {r["doc_id"]: r["spans"] for r in license_scan.scan_notices(make_documents([(i, t, None) for i, (t, _) in enumerate(texts)])).collect()}
     assert [{s["label"] for s in got[i]} for i in range(len(texts))] == [{label} for _, label in texts]
+
+
+def test_repeated_passages_leave_no_shuffle_files(spark, make_documents):
+    def shuffled():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    documents = make_documents([(i, f"{i} begins, " + "the same long passage stands in every text " * 3, "a") for i in range(20)])
+    before, kept = shuffled(), spark.conf.get(setting)
+    spans = repeated_passages.repeated_spans(documents)
+    deadline = time.time() + 20
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before and spans.count() == 19
+    assert spark.conf.get(setting) == kept
