@@ -4,7 +4,8 @@ Stages run in order and each writes its outputs under one output folder:
 
 1. ``ingest``: bar table (by asset) and file audit;
 2. ``panel``: labelled panel (by study) and feature list, from the stored bars;
-3. ``samples``: windows (by study and split), scaler and class statistics, from the stored panel;
+3. ``samples``: windows (by study and split), scaler and class statistics, from the stored panel, and the
+   same windows in blocks that hold each scaled row once or twice, for the next two stages;
 4. ``models``: one fitted classifier per study and the candidate table;
 5. ``scores``: every window scored, as predictions of each of the study's runs;
 6. ``evaluation``: the evaluation report per run.
@@ -69,7 +70,10 @@ def _panel_stage(spark: SparkSession, folder: str, paths: dict) -> None:
 def _sample_stage(spark: SparkSession, folder: str, paths: dict) -> None:
     stored = panel.read_panel(spark, f"{paths['panel']}/labelled_panel")
     names = spark.read.parquet(f"{paths['panel']}/feature_list")
-    samples.write_samples(samples.SampleBuilder(spark, folder, panel_rows=stored, names=names), paths["samples"])
+    builder = samples.SampleBuilder(spark, folder, panel_rows=stored, names=names)
+    samples.write_samples(builder, paths["samples"])
+    kept = _windows(spark, paths).select(F.col("study_id").cast("string").alias("group")).distinct()
+    models.sample_blocks(builder).join(F.broadcast(kept), "group", "left_semi").write.mode("overwrite").parquet(f"{paths['samples']}/blocks")
 
 
 def _windows(spark: SparkSession, paths: dict) -> DataFrame:
@@ -78,13 +82,13 @@ def _windows(spark: SparkSession, paths: dict) -> DataFrame:
 
 
 def _fit_stage(spark: SparkSession, paths: dict) -> None:
-    candidates = models.fit_models(spark, _windows(spark, paths), f"{paths['models']}/fitted")
+    candidates = models.fit_blocks(spark, spark.read.parquet(f"{paths['samples']}/blocks"), f"{paths['models']}/fitted")
     candidates.write.mode("overwrite").parquet(f"{paths['models']}/candidates")
 
 
 def _score_stage(spark: SparkSession, folder: str, paths: dict) -> None:
     candidates = spark.read.parquet(f"{paths['models']}/candidates")
-    scored = models.score_with_models(spark, _windows(spark, paths), candidates)
+    scored = models.score_blocks(spark, spark.read.parquet(f"{paths['samples']}/blocks"), candidates)
     studies = read_table(spark, folder, "studies").select("study_id", F.col("target").alias("asset"))
     run_table = read_table(spark, folder, "runs").select("run_id", "study_id")
     held_out = scored.filter(F.col("split").isin("val", "test"))
