@@ -5,7 +5,7 @@ Stages run in order and each writes its outputs under one output folder:
 1. ``ingest``: bar table (by asset) and file audit;
 2. ``panel``: labelled panel (by study) and feature list, from the stored bars;
 3. ``samples``: windows (by study and split), scaler and class statistics, from the stored panel, and the
-   same windows in blocks that hold each scaled row once or twice, for the next two stages;
+   same windows in blocks that hold a scaled row about once for each split, for the next two stages;
 4. ``models``: one fitted classifier per study and the candidate table;
 5. ``scores``: every window scored, as predictions of each of the study's runs;
 6. ``evaluation``: the evaluation report per run.
